@@ -18,7 +18,7 @@ from zipcontours.operators.spatial import grid_index
 DEFAULT_CARVE_CELL_DEG = 0.05
 
 
-def _overlapping_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
+def overlapping_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                        cell_size: float) -> DataFrame:
     """(left_id, right_id) for every pair whose bounding boxes intersect, each pair once.
 
@@ -52,7 +52,7 @@ def carve(boundaries: DataFrame, masks: DataFrame, mask_keys: list[str], key: st
     m = (masks.select(F.struct(*mask_keys).alias("_mid"), st_polygonal(mask_col).alias("_mask"))
          .where(F.col("_mask").isNotNull())
          .withColumn("bbox", st_bbox("_mask")))
-    pairs = _overlapping_pairs(b.select(key, "bbox"), m.select("_mid", "bbox"), key, "_mid", cell_size)
+    pairs = overlapping_pairs(b.select(key, "bbox"), m.select("_mid", "bbox"), key, "_mid", cell_size)
     local = (pairs.join(m.select("_mid", "_mask"), "_mid")
              .groupBy(key).agg(st_union_agg("_mask").alias("_local")))
     return (b.drop("bbox").join(local, key, "left")

@@ -18,8 +18,12 @@ def _load() -> dict[str, str]:
     out = {}
     for p in sorted(_DIR.glob("[!_]*.sql")):
         text = p.read_text()
-        for k, v in fragments.items():
-            text = text.replace("{" + k + "}", v)
+        for _ in range(len(fragments) + 1):
+            before = text
+            for k, v in fragments.items():
+                text = text.replace("{" + k + "}", v)
+            if text == before:
+                break
         out[p.stem] = text
     return out
 

@@ -46,8 +46,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str |
 
 
 def read_addresses(spark: SparkSession, path: str) -> DataFrame:
-    """National address file: semicolon-separated, 23 columns, point from lon/lat."""
-    return with_points(read_delimited(spark, path, ADDRESSES_SCHEMA, sep=";"))
+    """National address file: semicolon-separated, 23 columns; ``has_point`` when lon and lat are set."""
+    df = read_delimited(spark, path, ADDRESSES_SCHEMA, sep=";")
+    return df.withColumn("has_point", F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
@@ -94,9 +95,13 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_wkt_csv(df: DataFrame, path: str, columns: list[str], geom_col: str = "geom",
-                  wkt_name: str = "wkt_geom", wkt_first: bool = False, compression: str | None = None) -> None:
-    """Write the chosen attributes and the geometry as WKT (NULL geometry as an empty field)."""
+                  wkt_name: str = "wkt_geom", wkt_first: bool = False, compression: str | None = None,
+                  wkt_text_col: str | None = None) -> None:
+    """Write the chosen attributes and the geometry as WKT (NULL geometry as an empty field).
+
+    ``wkt_text_col`` writes an existing WKT text column as delivered instead of re-encoding.
+    """
     ensure_geometry_functions(df.sparkSession)
-    wkt = st_astext(geom_col).alias(wkt_name)
+    wkt = (F.col(wkt_text_col) if wkt_text_col else st_astext(geom_col)).alias(wkt_name)
     cols = [wkt] + [F.col(c) for c in columns] if wkt_first else [F.col(c) for c in columns] + [wkt]
     write_delimited(df.select(*cols), path, sep=",", compression=compression)
