@@ -80,7 +80,6 @@ def dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str], x: str
     pts = points.select(*g, *k, F.col(x).alias("_x"), F.col(y).alias("_y"))
     pts = (pts.withColumn("_ccx", F.floor(F.col("_x") / coarse).cast("long"))
            .withColumn("_ccy", F.floor(F.col("_y") / coarse).cast("long")))
-    pts = cut_lineage(pts)
 
     # ---- core test ---------------------------------------------------------
     cell_n = pts.groupBy(*g, "_ccx", "_ccy").agg(F.count(F.lit(1)).alias("_n"))

@@ -16,29 +16,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
     ``nodes`` has ``group_cols`` + ``node`` (a long, unique within its group); ``edges`` has
     ``group_cols`` + ``src`` + ``dst``. Each round propagates the minimum label over the edges
     and then jumps each label to its own label (pointer jumping), which shortens long chains
-    quickly. Rounds materialise their labels (checkpoint when a checkpoint directory is set),
-    so lineage does not grow with the number of rounds. Returns ``group_cols``, ``node``,
-    ``label``.
+    quickly. Every round materialises its labels together with a changed flag (checkpoint when
+    a checkpoint directory is set), so lineage does not grow with the rounds and the
+    convergence test reads the stored flags only. Returns ``group_cols``, ``node``, ``label``.
     """
     g = list(group_cols)
+    base = nodes.select(*g, F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
     und = (edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b"))
            .union(edges.select(*g, F.col(dst).alias("a"), F.col(src).alias("b")))
            .where(F.col("a") != F.col("b"))
            .distinct())
     und = cut_lineage(und)
-    labels = cut_lineage(nodes.select(*g, F.col(node).alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
+    if und.limit(1).count() == 0:
+        return base
+    labels = cut_lineage(base)
     for _ in range(max_iterations):
         spread = (und.join(labels.select(*g, F.col("node").alias("a"), "label"), g + ["a"])
                   .select(*g, F.col("b").alias("node"), "label"))
-        best = labels.union(spread).groupBy(*g, "node").agg(F.min("label").alias("label"))
+        best = labels.select(*g, "node", "label").union(spread).groupBy(*g, "node").agg(
+            F.min("label").alias("label"))
         hop = best.select(*g, F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (best.join(hop, g + ["label"], "left")
                   .select(*g, "node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.select(*g, "node", F.col("label").alias("old")), g + ["node"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        flagged = (jumped.join(labels.select(*g, "node", F.col("label").alias("_old")), g + ["node"])
+                   .select(*g, "node", "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        flagged = cut_lineage(flagged)
+        labels = flagged.select(*g, "node", "label")
+        if flagged.where(F.col("_changed")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")

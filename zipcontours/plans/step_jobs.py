@@ -90,3 +90,14 @@ def zone_majority_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return A.majority_codes(A.zone_code_tallies(t.zones, t.addresses)).select(
         "code_iris", "winner", "n_addresses", "n_winner", "null_won", "tied")
+
+
+def repair_zone_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zone row: whether its shape was valid, and the repaired shape's polygon count and area."""
+    from zipcontours.functions.geometry import st_area, st_isvalid, st_numpolygons
+    from zipcontours.operators.spatial import zone_shapes
+
+    t = _tables(spark, tables_dir)
+    z = zone_shapes(t.zones)
+    return z.select("code_iris", st_isvalid("geom").alias("valid_before"),
+                    st_numpolygons("shape").alias("n_polygons"), st_area("shape").alias("area_deg2"))

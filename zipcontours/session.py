@@ -45,19 +45,25 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later iterations do not replay its plan.
+    """Materialise ``df`` so later uses and iterations do not replay its plan.
 
-    With a checkpoint directory (the cluster's shared ``spark.checkpoint.dir``)
-    this is a reliable checkpoint that survives executor loss. Without one the
-    frame is persisted to memory and disk, keeping its lineage so lost blocks
-    are recomputed.
+    With a checkpoint directory (the cluster's shared ``spark.checkpoint.dir``) the frame is
+    written there once as a Parquet table and read back: a reliable cut that survives
+    executor loss, computed in a single job and read column-pruned afterwards. Without one
+    the frame is persisted to memory and disk, keeping its lineage so lost blocks are
+    recomputed.
     """
+    import uuid
+
     spark = df.sparkSession
     prepare(spark)
     if not has_checkpoint_dir(spark) and spark.sparkContext.master.startswith("local"):
         work_dir(spark, "checkpoint")
-    if has_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+    base = spark.sparkContext.getCheckpointDir()
+    if base is not None:
+        path = f"{base.rstrip('/')}/zipcontours-cuts/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
