@@ -160,3 +160,25 @@ def test_stop_after_unknown_stage_is_rejected(spark, sf001):
 
 def test_build_class_is_exported():
     assert BoundaryBuild.__name__ == "BoundaryBuild"
+
+
+def test_region_codes_with_leading_zero(spark):
+    from zipcontours.operators.clusters import resolve_metric_crs
+    from zipcontours.sources.tables import REGION_CRS_ROWS, REGION_CRS_SCHEMA
+
+    regions = spark.createDataFrame(REGION_CRS_ROWS, REGION_CRS_SCHEMA)
+    df = spark.createDataFrame([("01",), ("1",), ("84",), (None,)], "reg string")
+    norm = {r.reg: r.srid for r in resolve_metric_crs(df, regions).collect()}
+    literal = {r.reg: r.srid for r in resolve_metric_crs(df, regions, normalize=False).collect()}
+    assert norm == {"01": 2970, "1": 2970, "84": 2154, None: 2154}
+    assert literal == {"01": 2154, "1": 2970, "84": 2154, None: 2154}
+
+
+def test_municipality_listed_twice_doubles_points(spark):
+    from zipcontours.operators.clusters import distinct_cluster_points
+
+    a = spark.createDataFrame([("A", "01001", 1.0, 1.0)] * 3, "code_postal string, code_insee string, lon double, lat double")
+    m = spark.createDataFrame([("01001", "COM", "11"), ("01001", "COMD", None)], "com string, typecom string, reg string")
+    covered = spark.createDataFrame([], "code_postal string")
+    rows = sorted((r.reg or "", r.n_pairs) for r in distinct_cluster_points(a, m, covered).collect())
+    assert rows == [("", 3), ("11", 3)]

@@ -82,9 +82,13 @@ def project_points(df: DataFrame, srid_col: str = "srid", lon: str = "lon", lat:
 
 
 def cluster_points(points: DataFrame, region_crs: DataFrame, eps: float = DEFAULT_EPS_M,
-                   min_points: int = DEFAULT_MIN_POINTS) -> DataFrame:
-    """DBSCAN of distinct cluster points per (code_postal, srid); ids restart at 0 per code."""
-    projected = project_points(resolve_metric_crs(points, region_crs))
+                   min_points: int = DEFAULT_MIN_POINTS, normalize_region: bool = True) -> DataFrame:
+    """DBSCAN of distinct cluster points per (code_postal, srid); ids restart at 0 per code.
+
+    ``normalize_region=False`` matches region codes as exact text ('01' then finds no system
+    and falls back to Lambert-93), as a literal lookup would.
+    """
+    projected = project_points(resolve_metric_crs(points, region_crs, normalize=normalize_region))
     return dbscan(projected, ["code_postal", "srid"], ["lon", "lat", "reg"], "x", "y", eps, min_points,
                   number_within=["code_postal"])
 

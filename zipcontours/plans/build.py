@@ -57,6 +57,7 @@ class BuildParams:
     hull_ratio: float = DEFAULT_HULL_RATIO
     cell_size: float = DEFAULT_CELL_DEG
     csv_compression: str | None = None
+    normalize_region: bool = True
 
 
 @dataclass
@@ -137,7 +138,8 @@ class BoundaryBuild:
 
     def clustered(self) -> DataFrame:
         return self._stage("clustered", lambda: cluster_points(
-            self.cluster_points(), self.region_crs, self.params.eps, self.params.min_points))
+            self.cluster_points(), self.region_crs, self.params.eps, self.params.min_points,
+            self.params.normalize_region))
 
     def hulls(self) -> DataFrame:
         return self._stage("hulls", lambda: concave_hulls(self.clustered(), self.params.hull_ratio))
