@@ -1,6 +1,5 @@
 """Zone code assignment: the directory rule and the address vote, on hand-made rows."""
 
-from pyspark.sql import Row
 
 from zipcontours.operators.assign import (
     assign_postal_codes,

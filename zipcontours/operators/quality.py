@@ -42,14 +42,6 @@ def directory_reasons() -> Column:
     )
 
 
-def split_by_rules(df: DataFrame, reasons: Column) -> tuple[DataFrame, DataFrame]:
-    """(passing rows unchanged, failing rows with a ``reasons`` array)."""
-    checked = df.withColumn("reasons", reasons)
-    good = checked.where(F.size("reasons") == 0).drop("reasons")
-    bad = checked.where(F.size("reasons") > 0)
-    return good, bad
-
-
 def quarantine(df: DataFrame, reasons: Column, staged_path: str, quarantine_path: str) -> DataFrame:
     """Write passing rows to ``staged_path`` and failing ones with reasons to ``quarantine_path``.
 

@@ -50,7 +50,7 @@ def boundary_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (r.withColumn("_b", b)
             .select("code_postal", "tier", st_geometrytype("geom").alias("geom_type"),
                     F.when(F.col("geom").isNotNull(), st_numparts("geom")).alias("n_parts"),
-                    F.coalesce(st_area("geom"), F.lit(0.0)).alias("area_deg2"),
+                    F.when(F.col("geom").isNotNull(), st_area("geom")).alias("area_deg2"),
                     F.col("_b.xmin").alias("xmin"), F.col("_b.ymin").alias("ymin"),
                     F.col("_b.xmax").alias("xmax"), F.col("_b.ymax").alias("ymax")))
 

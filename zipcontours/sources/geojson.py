@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from zipcontours.functions.geometry import ensure_geometry_functions, st_asgeojson
 
@@ -65,12 +65,6 @@ def write_geojson(df: DataFrame, path: str, geom_col: str = "geom", properties:
     framed.write.mode("overwrite").options(**writer_opts).text(path)
 
 
-FEATURE_SCHEMA = StructType([
-    StructField("type", StringType()),
-    StructField("features", StringType()),
-])
-
-
 def read_feature_collections(spark: SparkSession, path: str, property_schema: StructType) -> DataFrame:
     """One row per feature of every FeatureCollection file under ``path``.
 
@@ -83,8 +77,6 @@ def read_feature_collections(spark: SparkSession, path: str, property_schema: St
         StructField("geometry", StringType()),
         StructField("properties", property_schema),
     ])
-    from pyspark.sql.types import ArrayType
-
     schema = StructType([StructField("type", StringType()), StructField("features", ArrayType(feature))])
     raw = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
     f = raw.select(F.explode("features").alias("f"))
