@@ -132,3 +132,12 @@ def test_geojson_geometry_text(spark):
     assert back == pytest.approx(16.0)
 
 
+
+
+def test_covers_counts_the_boundary(spark):
+    g = f"st_geomfromwkt('{SQUARE}')"
+    assert one(spark, f"st_covers_xy({g}, 0D, 2D)")
+    assert one(spark, f"st_covers_xy({g}, 2D, 2D)")
+    assert not one(spark, f"st_covers_xy({g}, 5D, 2D)")
+    line = "st_geomfromwkt('LINESTRING(0 0, 4 4)')"
+    assert one(spark, f"st_covers_xy({line}, 2D, 2D)") and not one(spark, f"st_covers_xy({line}, 2D, 3D)")

@@ -251,6 +251,11 @@ def st_contains_xy(geom, x, y) -> Column:
     return F.call_function("st_contains_xy", geom if isinstance(geom, Column) else F.col(geom), _dbl(x), _dbl(y))
 
 
+def st_covers_xy(geom, x, y) -> Column:
+    """Point inside the geometry or on its boundary (for lines and points: on them)."""
+    return F.call_function("st_covers_xy", geom if isinstance(geom, Column) else F.col(geom), _dbl(x), _dbl(y))
+
+
 def st_union_list(c) -> Column:
     return _call("st_union_list", c)
 

@@ -16,8 +16,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
     ``nodes`` has ``group_cols`` + ``node`` (a long, unique within its group); ``edges`` has
     ``group_cols`` + ``src`` + ``dst``. Each round propagates the minimum label over the edges
     and then jumps each label to its own label (pointer jumping), which shortens long chains
-    quickly. Every round materialises its labels together with a changed flag (checkpoint when
-    a checkpoint directory is set), so lineage does not grow with the rounds and the
+    quickly. Every round materialises its labels together with a changed flag (in the
+    checkpoint folder when one is set), so lineage does not grow with the rounds and the
     convergence test reads the stored flags only. Returns ``group_cols``, ``node``, ``label``.
     """
     g = list(group_cols)
@@ -29,17 +29,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
     und = cut_lineage(und)
     if und.limit(1).count() == 0:
         return base
-    labels = cut_lineage(base)
+    labels = base
     for _ in range(max_iterations):
         spread = (und.join(labels.select(*g, F.col("node").alias("a"), "label"), g + ["a"])
-                  .select(*g, F.col("b").alias("node"), "label"))
-        best = labels.select(*g, "node", "label").union(spread).groupBy(*g, "node").agg(
-            F.min("label").alias("label"))
+                  .select(*g, F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("_old")))
+        # The node's previous label travels through the same aggregate, so no join is needed
+        # to tell whether it changed.
+        best = (labels.select(*g, "node", "label", F.col("label").alias("_old")).union(spread)
+                .groupBy(*g, "node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         hop = best.select(*g, F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (best.join(hop, g + ["label"], "left")
-                  .select(*g, "node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        flagged = (jumped.join(labels.select(*g, "node", F.col("label").alias("_old")), g + ["node"])
-                   .select(*g, "node", "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        flagged = (best.join(hop, g + ["label"], "left")
+                   .select(*g, "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "_old")
+                   .withColumn("_changed", F.col("label") != F.col("_old")))
         flagged = cut_lineage(flagged)
         labels = flagged.select(*g, "node", "label")
         if flagged.where(F.col("_changed")).limit(1).count() == 0:

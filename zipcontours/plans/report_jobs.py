@@ -128,6 +128,24 @@ def cluster_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("lon").alias("lon_max"), F.max("lat").alias("lat_max"))
 
 
+def hull_point_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster: its hull's type and how many of its points the hull fails to cover.
+
+    A concave hull must contain every point of its cluster (on the boundary counts); any
+    ``n_outside`` above 0 flags a hull that would drop addresses from the cluster tier.
+    """
+    from zipcontours.functions.geometry import st_covers_xy
+
+    build = new_build(spark, tables_dir)
+    hulls = build.hulls().select("code_postal", "cid", F.col("geom").alias("_hull"))
+    pts = build.clustered().where(F.col("cid").isNotNull()).select("code_postal", "cid", "lon", "lat")
+    return (pts.join(hulls, ["code_postal", "cid"])
+            .groupBy("code_postal", "cid")
+            .agg(F.first(st_geometrytype("_hull")).alias("hull_type"),
+                 F.count(F.lit(1)).alias("n_points"),
+                 F.count(F.when(~st_covers_xy("_hull", "lon", "lat"), 1)).alias("n_outside")))
+
+
 # ---- zone-based analyses -------------------------------------------------------
 
 
