@@ -76,8 +76,9 @@ def test_three_tiers_on_hand_made_tables(spark, scratch):
     overlap = spark.createDataFrame([(zone, hull)], "a binary, b binary").select(
         st_overlap_area("a", "b").alias("o")).collect()[0].o
     assert overlap == pytest.approx(0.0, abs=1e-15)
-    csv_files = os.listdir(os.path.join(scratch, "stages", "export_csv"))
+    csv_files = os.listdir(build.output_path("export_csv"))
     assert any(f.startswith("part-") for f in csv_files)
+    assert build.output_path("export_geojson") is not None
 
 
 def test_resume_after_each_stage_gives_the_same_result(spark, scratch):
@@ -100,10 +101,13 @@ def test_incomplete_stage_is_redone(spark, scratch):
     d = os.path.join(scratch, "partial")
     with pytest.raises(BuildStopped):
         new_build(spark, scratch, d, stop_after="zone_tier").run()
-    os.remove(os.path.join(d, "zone_tier", "_SUCCESS"))
+    for marker in [f for f in os.listdir(os.path.join(d, "zone_tier")) if f.startswith("_COMMITTED-")]:
+        os.remove(os.path.join(d, "zone_tier", marker))
     b = new_build(spark, scratch, d)
     b.run()
     assert "zone_tier" in b.ran and "assigned" not in b.ran
+    attempts = [f for f in os.listdir(os.path.join(d, "zone_tier")) if f.startswith("attempt-")]
+    assert len(attempts) == 2
 
 
 def test_no_masks_means_no_change(spark):

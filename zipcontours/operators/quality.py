@@ -43,14 +43,14 @@ def directory_reasons() -> Column:
 
 
 def quarantine(df: DataFrame, reasons: Column, staged_path: str, quarantine_path: str) -> DataFrame:
-    """Write passing rows to ``staged_path`` and failing ones with reasons to ``quarantine_path``.
+    """Write passing rows to ``staged_path`` and failing ones with reasons to ``quarantine_path`` (new folders).
 
     Raises when the written counts do not add up to the input rows. Returns the quarantine table.
     """
     spark = df.sparkSession
     checked = df.withColumn("reasons", reasons)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(staged_path)
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(staged_path)
+    checked.where(F.size("reasons") > 0).write.parquet(quarantine_path)
     staged = spark.read.parquet(staged_path)
     held = spark.read.parquet(quarantine_path)
     n_in, n_ok, n_bad = df.count(), staged.count(), held.count()

@@ -11,10 +11,11 @@ Stages (in order):
 ``export_csv``      ``code_postal,wkt_geom`` CSV
 ``export_geojson``  FeatureCollection files
 
-With a ``stage_dir`` each stage is written as Parquet and counts as finished only once its
-``_SUCCESS`` marker exists; a rerun reads finished stages back and redoes the rest, so a
-stopped build resumes without repeating or duplicating work. Without one, stages are
-checkpointed in the session's checkpoint directory.
+With a ``stage_dir`` each stage is written as a new attempt folder under ``<stage_dir>/<stage>``
+and counts as finished only once its commit marker exists; a rerun reads finished stages back
+and redoes the rest in fresh attempts, so a stopped build resumes without repeating or
+duplicating work and without deleting anything. Without one, stages are materialised in the
+session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from zipcontours.operators.dissolve import dissolve, zone_tier_boundaries
 from zipcontours.operators.merge import merge_layers, validate_codes
 from zipcontours.operators.spatial import DEFAULT_CELL_DEG, zone_shapes
 from zipcontours.session import cut_lineage, prepare
+from zipcontours.sources.commits import committed_path, write_committed
 from zipcontours.sources.delimited import write_wkt_csv
 from zipcontours.sources.geojson import write_geojson
 
@@ -87,10 +89,11 @@ class BoundaryBuild:
     def is_complete(self, name: str) -> bool:
         if self.stage_dir is None:
             return False
-        jvm = self.spark._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(self._path(name) + "/_SUCCESS")
-        fs = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        return committed_path(self.spark, self._path(name)) is not None
+
+    def output_path(self, name: str) -> str | None:
+        """Folder holding a finished stage's (or export's) files, or None."""
+        return None if self.stage_dir is None else committed_path(self.spark, self._path(name))
 
     def _finish(self, name: str) -> None:
         if self.stop_after == name:
@@ -103,11 +106,11 @@ class BoundaryBuild:
             df = cut_lineage(compute())
             self.ran.append(name)
         elif self.is_complete(name):
-            df = self.spark.read.parquet(self._path(name))
+            df = self.spark.read.parquet(self.output_path(name))
         else:
-            compute().write.mode("overwrite").parquet(self._path(name))
+            path = write_committed(compute(), self._path(name))
             self.ran.append(name)
-            df = self.spark.read.parquet(self._path(name))
+            df = self.spark.read.parquet(path)
         self._cache[name] = df
         self._finish(name)
         return df
@@ -116,7 +119,7 @@ class BoundaryBuild:
         if self.stage_dir is None or self.is_complete(name):
             self._finish(name)
             return
-        write(self._path(name))
+        write_committed(self._result, self._path(name), writer=write)
         self.ran.append(name)
         self._finish(name)
 
@@ -161,9 +164,10 @@ class BoundaryBuild:
         """Run every unfinished stage; validate the result; write the exports."""
         result = self.boundaries()
         validate_codes(result, "code_postal", max_length=5)
-        self._export("export_csv", lambda p: write_wkt_csv(result, p, ["code_postal"], "geom",
-                                                           compression=self.params.csv_compression))
-        self._export("export_geojson", lambda p: write_geojson(result, p, "geom", ["code_postal"]))
+        self._result = result
+        self._export("export_csv", lambda df, p: write_wkt_csv(df, p, ["code_postal"], "geom",
+                                                               compression=self.params.csv_compression))
+        self._export("export_geojson", lambda df, p: write_geojson(df, p, "geom", ["code_postal"]))
         return result
 
 

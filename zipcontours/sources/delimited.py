@@ -33,8 +33,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str | None = None) -> None:
-    """Write with a header; NULL as an empty field, the empty string as ``""``."""
-    w = (df.write.mode("overwrite").option("header", "true").option("sep", sep)
+    """Write with a header to a new folder; NULL as an empty field, the empty string as ``""``."""
+    w = (df.write.option("header", "true").option("sep", sep)
          .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", '""')
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if compression:
@@ -86,8 +86,8 @@ def geometry_measures(df: DataFrame, geom_col: str = "geom") -> DataFrame:
 
 
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to Parquet at ``path`` and return the staged table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to Parquet at the new folder ``path`` and return the staged table read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -48,7 +48,7 @@ def feature_text(df: DataFrame, geom_col: str, properties: list[str], decimals:
 
 def write_geojson(df: DataFrame, path: str, geom_col: str = "geom", properties: list[str] | None = None,
                   decimals: int = 9, compression: str | None = None) -> None:
-    """Write ``df`` as FeatureCollection files under ``path`` (one per non-empty partition).
+    """Write ``df`` as FeatureCollection files in the new folder ``path`` (one per non-empty partition).
 
     ``properties`` default to every column except the geometry. An empty input still writes
     one file holding ``"features": []``.
@@ -58,11 +58,10 @@ def write_geojson(df: DataFrame, path: str, geom_col: str = "geom", properties:
     feats = feature_text(df, geom_col, props, decimals)
     writer_opts = {"compression": compression} if compression else {}
     if feats.isEmpty():
-        spark.createDataFrame([(_EMPTY,)], "value string").coalesce(1).write.mode("overwrite").options(
-            **writer_opts).text(path)
+        spark.createDataFrame([(_EMPTY,)], "value string").coalesce(1).write.options(**writer_opts).text(path)
         return
     framed = feats.mapInPandas(_frame, "value string")
-    framed.write.mode("overwrite").options(**writer_opts).text(path)
+    framed.write.options(**writer_opts).text(path)
 
 
 def read_feature_collections(spark: SparkSession, path: str, property_schema: StructType) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streaming jobs over address deliveries arriving as files.
 
-Each micro-batch is written under ``<table>/batch=<id>`` with overwrite, so a batch that Spark
-replays after a failure or restart replaces its own earlier output: together with the
-checkpointed source offsets every input row lands exactly once. Running aggregates keep
-their state in the checkpoint, so a restart continues the counts instead of recounting.
+Each micro-batch is written as a committed attempt keyed by its batch id (see
+``zipcontours.sources.commits``). A batch that Spark replays after a failure or restart writes
+a second attempt under the same key, and readers take exactly one attempt per key: together
+with the checkpointed source offsets every input row lands exactly once, and nothing already
+written is deleted. Running aggregates keep their state in the checkpoint, so a restart
+continues the counts instead of recounting.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zipcontours.operators import assign as A
 from zipcontours.operators.quality import address_reasons
 from zipcontours.session import prepare
+from zipcontours.sources.commits import read_all_committed, write_committed
 from zipcontours.sources.tables import ADDRESSES_SCHEMA
 
 
@@ -33,9 +36,16 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
+def _key(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
+
+
 def read_batched(spark: SparkSession, path: str) -> DataFrame:
-    """A table written one batch folder at a time, without its batch column."""
-    return spark.read.parquet(path).drop("batch")
+    """A table written one committed batch at a time, without its batch column."""
+    df = read_all_committed(spark, path)
+    if df is None:
+        raise FileNotFoundError(f"no committed batch under {path}")
+    return df.drop("batch")
 
 
 def stage_address_stream(spark: SparkSession, source_dir: str, staged_path: str, quarantine_path: str,
@@ -45,11 +55,10 @@ def stage_address_stream(spark: SparkSession, source_dir: str, staged_path: str,
     prepare(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reasons", address_reasons())
+        checked = batch.withColumn("reasons", address_reasons()).withColumn("batch", F.lit(batch_id).cast("long"))
         checked.persist()
-        checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
-            f"{staged_path}/batch={batch_id}")
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        write_committed(checked.where(F.size("reasons") == 0).drop("reasons"), staged_path, _key(batch_id))
+        write_committed(checked.where(F.size("reasons") > 0), quarantine_path, _key(batch_id))
         checked.unpersist()
 
     w = (address_stream(spark, source_dir, max_files_per_trigger).writeStream
@@ -79,14 +88,15 @@ def zone_tally_stream(spark: SparkSession, zones: DataFrame, source_dir: str, ta
     counts = pairs.groupBy("code_iris", "code_postal").agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{tallies_path}/batch={batch_id}")
+        written = write_committed(batch.withColumn("batch", F.lit(batch_id).cast("long")), tallies_path,
+                                  _key(batch_id))
         if winners_path is None:
             return
-        changed = spark.read.parquet(f"{tallies_path}/batch={batch_id}").select("code_iris").distinct()
-        current = latest_by_key(spark.read.parquet(tallies_path), ["code_iris", "code_postal"])
+        changed = spark.read.parquet(written).select("code_iris").distinct()
+        current = latest_by_key(read_all_committed(spark, tallies_path), ["code_iris", "code_postal"])
         current = current.join(changed, "code_iris", "left_semi")
         winners = A.majority_codes(current).select("code_iris", "winner", "n_addresses", "n_winner", "null_won")
-        winners.write.mode("overwrite").parquet(f"{winners_path}/batch={batch_id}")
+        write_committed(winners.withColumn("batch", F.lit(batch_id).cast("long")), winners_path, _key(batch_id))
 
     w = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint_path))
@@ -94,8 +104,8 @@ def zone_tally_stream(spark: SparkSession, zones: DataFrame, source_dir: str, ta
 
 
 def current_tallies(spark: SparkSession, tallies_path: str) -> DataFrame:
-    return latest_by_key(spark.read.parquet(tallies_path), ["code_iris", "code_postal"])
+    return latest_by_key(read_all_committed(spark, tallies_path), ["code_iris", "code_postal"])
 
 
 def current_winners(spark: SparkSession, winners_path: str) -> DataFrame:
-    return latest_by_key(spark.read.parquet(winners_path), ["code_iris"])
+    return latest_by_key(read_all_committed(spark, winners_path), ["code_iris"])
