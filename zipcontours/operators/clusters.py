@@ -97,10 +97,12 @@ def concave_hulls(clustered: DataFrame, ratio: float = DEFAULT_HULL_RATIO) -> Da
     """One concave hull (in degrees, no holes) per (code_postal, cid), noise dropped.
 
     A hull needs all of its cluster's points together, so each cluster is gathered in one task;
-    the group is one cluster's distinct points, not a whole postal code's rows.
+    the group is one cluster's distinct positions (a position listed under several region rows
+    is taken once), not a whole postal code's rows.
     """
     ensure_geometry_functions(clustered.sparkSession)
     return (clustered.where(F.col("cid").isNotNull())
+            .select("code_postal", "cid", "lon", "lat").distinct()
             .groupBy("code_postal", "cid")
             .agg(F.collect_list(F.struct("lon", "lat")).alias("_pts"))
             .select("code_postal", "cid", st_concavehull("_pts", ratio).alias("geom")))
