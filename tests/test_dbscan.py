@@ -88,3 +88,10 @@ def test_dense_city_equals_brute_force(spark):
     allp = np.concatenate([centre, sparse, ring])
     pts = [("a", i, float(x), float(y)) for i, (x, y) in enumerate(allp)]
     compare(spark, pts, 2000.0, 5)
+
+
+def test_points_without_finite_coordinates_are_noise(spark):
+    pts = [("a", i, 10.0 * i, 0.0) for i in range(5)] + [("a", 9, float("nan"), 0.0), ("a", 10, None, 1.0)]
+    out = run(spark, pts)
+    assert out[("a", 9)] == (None, "noise") and out[("a", 10)] == (None, "noise")
+    assert all(out[("a", i)] == (0, "core") for i in range(5))

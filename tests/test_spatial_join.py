@@ -14,17 +14,15 @@ AREAS = [
 ]
 
 
-def inside_triangle_up(x, y):
-    return 0 < y < x < 4
-
-
 def reference(x, y):
     out = set()
     if 0 < y < x < 4:
         out.add("tri_up")
     if 0 < x < y < 4:
         out.add("tri_dn")
-    if 5 < x < 7 and 0 < y < 2 and abs(y - 1) > 0 and ((x - 5) < (y if y < 1 else 2 - y) or (7 - x) < (y if y < 1 else 2 - y)):
+    # The bow-tie's lobes: triangles (5 0, 6 1, 5 2) and (7 0, 6 1, 7 2), meeting only at (6, 1).
+    reach = min(y, 2 - y)
+    if 5 < x < 7 and 0 < y < 2 and ((x - 5) < reach or (7 - x) < reach):
         out.add("bowtie")
     if 0 < x < 6 and 5 < y < 11 and not (2 <= x <= 4 and 7 <= y <= 9):
         out.add("holed")

@@ -77,7 +77,12 @@ def dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str], x: str
     coarse = float(eps) / math.sqrt(2.0)
     fine = float(eps) / (2.0 * math.sqrt(2.0))
 
-    pts = points.select(*g, *k, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    everything = points.select(*g, *k, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    # A point without finite coordinates is within eps of nothing: it is noise.
+    finite = F.coalesce((F.abs("_x") < F.lit(float("inf"))) & (F.abs("_y") < F.lit(float("inf"))), F.lit(False))
+    unplaced = everything.where(~finite).select(*g, *k, "_x", "_y", F.lit(None).cast("int").alias("cid"),
+                                                  F.lit("noise").alias("role"))
+    pts = everything.where(finite)
     pts = (pts.withColumn("_ccx", F.floor(F.col("_x") / coarse).cast("long"))
            .withColumn("_ccy", F.floor(F.col("_y") / coarse).cast("long")))
 
@@ -165,5 +170,5 @@ def dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str], x: str
                   .groupBy(*g, *k, "_x", "_y").agg(F.min("cid").alias("cid"))
                   .withColumn("role", F.when(F.col("cid").isNull(), F.lit("noise")).otherwise(F.lit("border"))))
 
-    return (core_out.union(border_out.select(*g, *k, "_x", "_y", "cid", "role"))
+    return (core_out.union(border_out.select(*g, *k, "_x", "_y", "cid", "role")).union(unplaced)
             .withColumnRenamed("_x", x).withColumnRenamed("_y", y))

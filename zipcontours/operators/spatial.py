@@ -51,7 +51,7 @@ def points_in_areas(areas: DataFrame, points: DataFrame, id_col: str, shape_col:
     """Pairs of (point row, area id) where the point lies strictly inside the area.
 
     ``areas`` holds one row per ``id_col`` with a WKB ``shape_col``. Points on an edge or
-    in a hole match nothing. Every point row keeps its columns; repeated point rows give
+    in a hole match nothing, nor do points without finite coordinates. Every point row keeps its columns; repeated point rows give
     repeated pairs.
 
     Plan: the cell index holds only ids and boxes, so it stays small (Spark broadcasts it
@@ -64,7 +64,8 @@ def points_in_areas(areas: DataFrame, points: DataFrame, id_col: str, shape_col:
     if "bbox" not in areas.columns:
         areas = areas.withColumn("bbox", st_bbox(shape_col))
     index = grid_index(areas, id_col, "bbox", cell_size)
-    pts = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+    inf = F.lit(float("inf"))
+    pts = (points.where(F.coalesce((F.abs(lon) < inf) & (F.abs(lat) < inf), F.lit(False)))
            .withColumn("cx", _cell(F.col(lon), cell_size))
            .withColumn("cy", _cell(F.col(lat), cell_size)))
     cand = (pts.join(index, ["cx", "cy"], "inner")
