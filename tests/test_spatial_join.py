@@ -49,3 +49,13 @@ def test_repeated_points_give_repeated_pairs(spark):
              .withColumn("shape", st_geomfromwkt("wkt")))
     points = spark.createDataFrame([(1, 3.0, 1.0)] * 3 + [(2, None, 1.0)], "k long, lon double, lat double")
     assert points_in_areas(areas, points, "id", cell_size=0.5).count() == 3
+
+
+def test_huge_area_goes_to_a_coarser_grid(spark):
+    # A made-up zone with a stray far vertex, whose box would cover millions of fine cells.
+    wide = "POLYGON((0 0, 60 0, 60 40, 0 40, 0 0))"
+    areas = (spark.createDataFrame([("wide", wide), AREAS[0]], "id string, wkt string")
+             .withColumn("shape", st_geomfromwkt("wkt")).withColumn("bbox", st_bbox("shape")))
+    points = spark.createDataFrame([(1, 3.0, 1.0), (2, 30.0, 20.0), (3, 70.0, 20.0)], "k long, lon double, lat double")
+    got = sorted((r.k, r.id) for r in points_in_areas(areas, points, "id", cell_size=0.02).collect())
+    assert got == [(1, "tri_up"), (1, "wide"), (2, "wide")]
