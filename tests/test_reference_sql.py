@@ -38,11 +38,17 @@ JOBS = {
 }
 
 
+# Projected metres are compared to the millimetre: the two engines' trigonometry differs in
+# the last bits, which can straddle a rounding edge at finer precision.
+DIGITS = {"project_address_points": 3}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_query_equals_reference_sql(spark, sf01, name):
     df = JOBS[name](spark, sf01)
-    got = rows_of(df, df.columns)
-    want = duckdb_rows(ORACLES[name], sf01, df.columns)
+    digits = DIGITS.get(name, 6)
+    got = rows_of(df, df.columns, digits)
+    want = duckdb_rows(ORACLES[name], sf01, df.columns, digits)
     assert got == want, diff(got, want)
 
 
