@@ -9,6 +9,7 @@ from zipcontours.operators.assign import (
     zone_directory_matches,
 )
 
+# Made-up square zones and rows for the test.
 SQ = "MULTIPOLYGON(((0 0, 4 0, 4 4, 0 4, 0 0)))"
 SQ2 = "MULTIPOLYGON(((4 0, 8 0, 8 4, 4 4, 4 0)))"
 

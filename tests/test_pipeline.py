@@ -36,6 +36,7 @@ def muni(com, reg="11"):
 
 
 def small_tables(spark, folder):
+    # Made-up zones, addresses, directory rows and municipalities for the test.
     zones = [(square(2.0, 45.0), "01001", "Ville", "0000", "010010000", "Ville"),
              (square(2.01, 45.0), "01002", "Autre", "0000", "010020000", "Autre")]
     addrs = []

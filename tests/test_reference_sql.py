@@ -4,7 +4,7 @@ import pytest
 
 from support import diff, duckdb_rows, rows_of
 from zipcontours.plans import boundary_jobs, extra_jobs, io_jobs, report_jobs, step_jobs
-from zipcontours.plans.oracles import ORACLES
+from zipcontours.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
     "address_metric_crs": step_jobs.address_metric_crs,
@@ -48,12 +48,12 @@ def test_query_equals_reference_sql(spark, sf01, name):
     df = JOBS[name](spark, sf01)
     digits = DIGITS.get(name, 6)
     got = rows_of(df, df.columns, digits)
-    want = duckdb_rows(ORACLES[name], sf01, df.columns, digits)
+    want = duckdb_rows(REFERENCE_SQL[name], sf01, df.columns, digits)
     assert got == want, diff(got, want)
 
 
 def test_fragments_are_all_expanded():
-    for name, sql in ORACLES.items():
+    for name, sql in REFERENCE_SQL.items():
         for fragment in ("{point_in_zone}", "{zone_tallies}", "{assignment}", "{clusters}", "{project_points}",
                          "{address_rules}", "{crosswalk_sides}"):
             assert fragment not in sql, name

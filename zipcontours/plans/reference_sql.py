@@ -28,4 +28,4 @@ def _load() -> dict[str, str]:
     return out
 
 
-ORACLES = _load()
+REFERENCE_SQL = _load()
