@@ -79,3 +79,17 @@ def test_rule_then_vote_then_unassigned(spark):
     got = sorted((r.code_iris, r.code_postal, r.method) for r in assign_postal_codes(z, d, a).collect())
     assert got == [("010010000", "10000", "rule"), ("010010000", "10000", "rule"),
                    ("010020000", None, None), ("010030000", None, None)]
+
+
+def test_generic_operators(spark):
+    from zipcontours.operators.assign import join_on_normalized_key, majority_code, unique_code_per_key
+
+    left = spark.createDataFrame([("01001", 1), ("2A004", 2), (None, 3)], "k string, a int")
+    right = spark.createDataFrame([("1001", "x"), ("2A004", "y"), (None, "z")], "j string, b string")
+    assert sorted((r.a, r.b) for r in join_on_normalized_key(left, right, "k", "j").collect()) == [(1, "x"), (2, "y")]
+    pairs = spark.createDataFrame([("m", "A"), ("m", "A"), ("n", "A"), ("n", None)], "key string, code string")
+    u = {r.key: (r.n_candidates, r.code) for r in unique_code_per_key(pairs, "key", "code").collect()}
+    assert u == {"m": (1, "A"), "n": (2, None)}
+    votes = spark.createDataFrame([("z", "B"), ("z", "A"), ("z", "A"), ("y", None)], "code_iris string, code_postal string")
+    w = {r.code_iris: r.winner for r in majority_code(votes).collect()}
+    assert w == {"z": "A", "y": None}

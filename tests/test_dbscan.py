@@ -7,13 +7,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from brute import dbscan_reference
-from zipcontours.operators.dbscan import dbscan
+from zipcontours.operators.dbscan import cluster_dbscan
 
 
 def run(spark, pts, eps=2000.0, min_points=5):
     """pts: list of (group, key, x, y)."""
     df = spark.createDataFrame(pts, "g string, k long, x double, y double")
-    return {(r.g, r.k): (r.cid, r.role) for r in dbscan(df, ["g"], ["k"], "x", "y", eps, min_points).collect()}
+    return {(r.g, r.k): (r.cid, r.role) for r in cluster_dbscan(df, ["g"], ["k"], "x", "y", eps, min_points).collect()}
 
 
 def test_five_close_points_cluster_four_do_not(spark):
@@ -45,7 +45,7 @@ def test_border_point_between_two_clusters_joins_the_lower_id(spark):
 def test_groups_are_clustered_separately_with_ids_per_numbering_group(spark):
     pts = [("c", "1", i, 10.0 * i, 0.0) for i in range(5)] + [("c", "2", 10 + i, 10.0 * i, 0.0) for i in range(5)]
     df = spark.createDataFrame(pts, "code string, srid string, k long, x double, y double")
-    out = dbscan(df, ["code", "srid"], ["k"], "x", "y", 2000.0, 5, number_within=["code"]).collect()
+    out = cluster_dbscan(df, ["code", "srid"], ["k"], "x", "y", 2000.0, 5, number_within=["code"]).collect()
     ids = {(r.srid, r.cid) for r in out}
     assert ids == {("1", 0), ("2", 1)}
 

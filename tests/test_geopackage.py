@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zipcontours.functions.geometry import st_bbox, st_geomfromwkt, st_npoints, st_transform
-from zipcontours.plans.io_jobs import reproject_layers
+from zipcontours.plans.io_jobs import reproject_zones
 from zipcontours.sources.geopackage import first_geopackages, gpkg_blob_to_wkb, read_geopackage
 from zipcontours.sources.tables import Tables
 
@@ -59,7 +59,7 @@ def test_territory_layers_round_trip(spark, sf001, scratch):
     assert len(first_geopackages(folders + [empty])) == len(folders)
     layers = read_geopackage(spark, folders + [empty], ATTRS, rows_per_partition=7)
     assert layers.rdd.getNumPartitions() > len(folders)
-    back = reproject_layers(layers, "srid", "geom")
+    back = reproject_zones(layers, "srid", "geom")
     got = {r.code_iris: r for r in back.select("code_iris", "nom_commune", st_npoints("geom").alias("n"),
                                                  st_bbox("geom").alias("b")).collect()}
     want = {r.code_iris: r for r in zones.select("code_iris", "nom_commune", st_npoints(st_geomfromwkt("wkt")).alias("n"),

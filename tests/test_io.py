@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zipcontours.functions.geometry import st_geomfromwkt
 from zipcontours.sources.delimited import read_addresses, read_delimited, read_directory, read_zones, write_delimited
-from zipcontours.sources.geojson import read_feature_collections, write_geojson
+from zipcontours.sources.geojson import read_geojson, write_geojson
 from zipcontours.sources.tables import ADDRESSES_SCHEMA, MUNICIPALITIES_SCHEMA
 
 
@@ -77,7 +77,7 @@ def test_geojson_files_are_valid_collections(spark, scratch):
     assert by["01200"]["geometry"] is None and by["01100"]["geometry"]["type"] == "Polygon"
     assert list(by["01100"]["properties"]) == ["code_postal"]
     props = spark.createDataFrame([], "code_postal string").schema
-    back = read_feature_collections(spark, path, props)
+    back = read_geojson(spark, path, props)
     assert back.where(F.col("geometry_type").isNull()).count() == 1
 
 

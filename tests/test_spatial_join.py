@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from zipcontours.functions.geometry import st_bbox, st_geomfromwkt, st_makevalid
-from zipcontours.operators.spatial import points_in_areas
+from zipcontours.operators.spatial import spatial_join_contains
 
 AREAS = [
     ("tri_up", "POLYGON((0 0, 4 0, 4 4, 0 0))"),
@@ -38,7 +38,7 @@ def test_grid_join_matches_brute_force(spark, cell, raw):
              .withColumn("shape", st_makevalid(st_geomfromwkt("wkt"))).withColumn("bbox", st_bbox("shape")))
     points = spark.createDataFrame(pts, "k long, lon double, lat double")
     got = {}
-    for r in points_in_areas(areas, points, "id", cell_size=cell).collect():
+    for r in spatial_join_contains(areas, points, "id", cell_size=cell).collect():
         got.setdefault(r.k, set()).add(r.id)
     for k, x, y in pts:
         assert got.get(k, set()) == reference(x, y), (x, y, cell)
@@ -48,7 +48,7 @@ def test_repeated_points_give_repeated_pairs(spark):
     areas = (spark.createDataFrame(AREAS[:1], "id string, wkt string")
              .withColumn("shape", st_geomfromwkt("wkt")))
     points = spark.createDataFrame([(1, 3.0, 1.0)] * 3 + [(2, None, 1.0)], "k long, lon double, lat double")
-    assert points_in_areas(areas, points, "id", cell_size=0.5).count() == 3
+    assert spatial_join_contains(areas, points, "id", cell_size=0.5).count() == 3
 
 
 def test_huge_area_goes_to_a_coarser_grid(spark):
@@ -57,5 +57,5 @@ def test_huge_area_goes_to_a_coarser_grid(spark):
     areas = (spark.createDataFrame([("wide", wide), AREAS[0]], "id string, wkt string")
              .withColumn("shape", st_geomfromwkt("wkt")).withColumn("bbox", st_bbox("shape")))
     points = spark.createDataFrame([(1, 3.0, 1.0), (2, 30.0, 20.0), (3, 70.0, 20.0)], "k long, lon double, lat double")
-    got = sorted((r.k, r.id) for r in points_in_areas(areas, points, "id", cell_size=0.02).collect())
+    got = sorted((r.k, r.id) for r in spatial_join_contains(areas, points, "id", cell_size=0.02).collect())
     assert got == [(1, "tri_up"), (1, "wide"), (2, "wide")]

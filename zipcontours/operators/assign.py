@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zipcontours.operators.spatial import DEFAULT_CELL_DEG, distinct_zone_shapes, points_in_areas
+from zipcontours.operators.spatial import DEFAULT_CELL_DEG, distinct_zone_shapes, spatial_join_contains
 
 
 def strip_leading_zeros(c):
@@ -20,28 +20,42 @@ def strip_leading_zeros(c):
     return F.regexp_replace(col, r"^0+", "")
 
 
+def join_on_normalized_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                           how: str = "inner") -> DataFrame:
+    """Equi-join on municipality keys with leading zeros removed on both sides; both keys stay as
+    written. NULL keys never match. Repeats on either side multiply pairs."""
+    lk = left.withColumn("_nk", strip_leading_zeros(left_key))
+    rk = right.withColumn("_nk", strip_leading_zeros(right_key))
+    return lk.join(rk, "_nk", how).drop("_nk")
+
+
 def zone_directory_matches(zones: DataFrame, directory: DataFrame) -> DataFrame:
     """Every (zone row, directory row) pair whose municipality keys match once leading zeros are removed."""
-    z = zones.select("code_iris", "code_insee", strip_leading_zeros("code_insee").alias("_key"))
-    d = directory.select("code_commune_insee", "code_postal", strip_leading_zeros("code_commune_insee").alias("_key"))
-    return z.join(d, "_key", "inner").select("code_iris", "code_insee", "code_commune_insee", "code_postal")
+    return join_on_normalized_key(zones.select("code_iris", "code_insee"),
+                                  directory.select("code_commune_insee", "code_postal"),
+                                  "code_insee", "code_commune_insee")
 
 
-def directory_candidates(directory: DataFrame, key_col: str = "code_commune_insee",
-                         code_col: str = "code_postal") -> DataFrame:
-    """Per zero-trimmed municipality key: the number of distinct codes (NULL counts as one) and the
-    code when it is the only candidate.
+def unique_code_per_key(pairs: DataFrame, key: str, code: str) -> DataFrame:
+    """Per ``key``: the number of distinct ``code`` values (NULL counts as one) and the code when it is
+    the only candidate and not NULL.
 
-    Plain partial aggregates, so a municipality listed many times never gathers its rows in one task.
+    Plain partial aggregates, so a key listed many times never gathers its rows in one task.
     """
-    code = F.col(code_col)
-    agg = (directory.select(strip_leading_zeros(key_col).alias("key"), code.alias("code"))
+    agg = (pairs.select(F.col(key).alias("key"), F.col(code).alias("code"))
            .groupBy("key")
            .agg(F.count_distinct("code").alias("_n"), F.max(F.col("code").isNull().cast("int")).alias("_null"),
                 F.min("code").alias("_min")))
     n = (F.col("_n") + F.col("_null")).cast("int")
     return agg.select("key", n.alias("n_candidates"),
-                      F.when((n == 1) & (F.col("_null") == 0), F.col("_min")).alias("code_postal"))
+                      F.when((n == 1) & (F.col("_null") == 0), F.col("_min")).alias(code))
+
+
+def directory_candidates(directory: DataFrame, key_col: str = "code_commune_insee",
+                         code_col: str = "code_postal") -> DataFrame:
+    """Directory candidates per zero-trimmed municipality key (see :func:`unique_code_per_key`)."""
+    keyed = directory.select(strip_leading_zeros(key_col).alias("_trimmed"), F.col(code_col).alias("code_postal"))
+    return unique_code_per_key(keyed, "_trimmed", "code_postal")
 
 
 def single_code_municipalities(zones: DataFrame, directory: DataFrame) -> DataFrame:
@@ -80,10 +94,18 @@ def majority_codes(tallies: DataFrame, zone_col: str = "code_iris", code_col: st
                  (F.sum((F.col("n") == F.col("_max")).cast("int")) > 1).alias("tied")))
 
 
+def majority_code(pairs: DataFrame, zone_id: str = "code_iris", code: str = "code_postal") -> DataFrame:
+    """Most frequent ``code`` per ``zone_id`` among (zone, code) pairs, NULL counted as a value.
+
+    Counts per (zone, code) are partial aggregates; the pick runs over those counts only.
+    """
+    return majority_codes(zone_code_tallies_from_pairs(pairs, zone_id, code), zone_id, code)
+
+
 def vote_pairs(zones: DataFrame, addresses: DataFrame, cell_size: float = DEFAULT_CELL_DEG) -> DataFrame:
     """(code_iris, code_postal) for each address strictly inside a zone, each distinct zone once."""
     shapes = distinct_zone_shapes(zones).select("code_iris", "shape", "bbox")
-    return points_in_areas(shapes, addresses.select("code_postal", "lon", "lat"), "code_iris",
+    return spatial_join_contains(shapes, addresses.select("code_postal", "lon", "lat"), "code_iris",
                            cell_size=cell_size)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zipcontours.functions.geometry import ensure_geometry_functions, st_concavehull, st_project
 from zipcontours.operators.assign import strip_leading_zeros
-from zipcontours.operators.dbscan import dbscan
+from zipcontours.operators.dbscan import cluster_dbscan
 from zipcontours.sources.tables import DEFAULT_METRIC_SRID
 
 DEFAULT_EPS_M = 2000.0
@@ -89,7 +89,7 @@ def cluster_points(points: DataFrame, region_crs: DataFrame, eps: float = DEFAUL
     and falls back to Lambert-93), as a literal lookup would.
     """
     projected = project_points(resolve_metric_crs(points, region_crs, normalize=normalize_region))
-    return dbscan(projected, ["code_postal", "srid"], ["lon", "lat", "reg"], "x", "y", eps, min_points,
+    return cluster_dbscan(projected, ["code_postal", "srid"], ["lon", "lat", "reg"], "x", "y", eps, min_points,
                   number_within=["code_postal"])
 
 

@@ -61,7 +61,7 @@ def _node(cx, cy):
     return F.shiftleft(cx.cast("long"), 32).bitwiseOR(cy.cast("long").bitwiseAND(F.lit(_MASK32)))
 
 
-def dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str], x: str = "x", y: str = "y",
+def cluster_dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str], x: str = "x", y: str = "y",
            eps: float = 2000.0, min_points: int = 5, number_within: list[str] | None = None) -> DataFrame:
     """Cluster ``points`` per ``group_cols``; returns the input columns plus ``cid`` and ``role``.
 

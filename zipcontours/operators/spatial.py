@@ -22,9 +22,14 @@ def zone_shapes(zones: DataFrame, wkt_col: str = "wkt") -> DataFrame:
     An unparsable WKT fails the query. Valid shapes pass through repair unchanged.
     """
     ensure_geometry_functions(zones.sparkSession)
-    return (zones.withColumn("geom", st_geomfromwkt(wkt_col))
-            .withColumn("shape", st_makevalid("geom"))
-            .withColumn("bbox", st_bbox("shape")))
+    parsed = zones.withColumn("geom", st_geomfromwkt(wkt_col))
+    return repair_geometries(parsed, "geom", "shape").withColumn("bbox", st_bbox("shape"))
+
+
+def repair_geometries(df: DataFrame, geom_col: str = "geom", out_col: str = "shape") -> DataFrame:
+    """Add ``out_col``: ``geom_col`` made valid by the non-zero winding rule (valid input unchanged)."""
+    ensure_geometry_functions(df.sparkSession)
+    return df.withColumn(out_col, st_makevalid(geom_col))
 
 
 def distinct_zone_shapes(zones: DataFrame, id_col: str = "code_iris") -> DataFrame:
@@ -79,7 +84,7 @@ def leveled_grid_index(areas: DataFrame, id_col: str, bbox_col: str = "bbox",
             .select(id_col, bbox_col, "level", "cx", F.explode(F.sequence("_y0", "_y1")).alias("cy")))
 
 
-def points_in_areas(areas: DataFrame, points: DataFrame, id_col: str, shape_col: str = "shape",
+def spatial_join_contains(areas: DataFrame, points: DataFrame, id_col: str, shape_col: str = "shape",
                     lon: str = "lon", lat: str = "lat", cell_size: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Pairs of (point row, area id) where the point lies strictly inside the area.
 
@@ -131,7 +136,7 @@ def addresses_in_zones(zones: DataFrame, addresses: DataFrame, cell_size: float
     Repeated zone rows (copies) give repeated pairs, as do repeated address rows.
     """
     shapes = distinct_zone_shapes(zones).select("code_iris", "shape", "bbox")
-    pairs = points_in_areas(shapes, addresses.select("id", "code_postal", "lon", "lat"), "code_iris",
+    pairs = spatial_join_contains(shapes, addresses.select("id", "code_postal", "lon", "lat"), "code_iris",
                             cell_size=cell_size)
     copies = zones.groupBy("code_iris").agg(F.count(F.lit(1)).alias("_copies"))
     return (pairs.join(copies, "code_iris")

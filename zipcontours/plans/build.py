@@ -177,3 +177,16 @@ def result_view(result: DataFrame) -> DataFrame:
         "code_postal", "tier", st_astext("geom").alias("geom"),
         F.col("geom").isNull().alias("is_null"),
         F.when(F.col("geom").isNotNull(), st_isempty("geom")).alias("is_empty"))
+
+
+def build_boundaries(zones: DataFrame, addresses: DataFrame, directory: DataFrame, municipalities: DataFrame,
+                     region_crs: DataFrame, stage_dir: str | None = None,
+                     params: BuildParams | None = None) -> DataFrame:
+    """Run the whole build over the five inputs and return ``code_postal``, ``tier`` and WKB ``geom``.
+
+    With ``stage_dir`` finished stages are reused, so a stopped build resumes; the exports are
+    written there too (see :meth:`BoundaryBuild.output_path`).
+    """
+    build = BoundaryBuild(zones.sparkSession, zones, addresses, directory, municipalities, region_crs,
+                          stage_dir=stage_dir, params=params or BuildParams())
+    return build.run()

@@ -25,7 +25,7 @@ from zipcontours.operators import assign as A
 from zipcontours.operators.carve import overlapping_pairs
 from zipcontours.operators.dissolve import dissolve
 from zipcontours.operators.graph import connected_components
-from zipcontours.operators.spatial import distinct_zone_shapes, points_in_areas
+from zipcontours.operators.spatial import distinct_zone_shapes, spatial_join_contains
 from zipcontours.plans.boundary_jobs import new_build
 from zipcontours.session import cut_lineage, prepare
 from zipcontours.sources.tables import ADDRESSES_SCHEMA, Tables
@@ -84,7 +84,7 @@ def reverse_geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
     polys = _polygonal_boundaries(spark, tables_dir).select(F.col("code_postal").alias("found_code"), "shape", "bbox")
     pts = _numbered(t.addresses.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
                     .select("id", "code_postal", "lon", "lat"))
-    found = points_in_areas(polys, pts, "found_code", cell_size=0.05).select("_row", "id", "code_postal", "found_code")
+    found = spatial_join_contains(polys, pts, "found_code", cell_size=0.05).select("_row", "id", "code_postal", "found_code")
     missing = pts.join(found.select("_row"), "_row", "left_anti").select(
         "_row", "id", "code_postal", F.lit(None).cast("string").alias("found_code"))
     return (found.unionByName(missing)
@@ -253,7 +253,7 @@ def address_zone_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
     zones = A.assign_postal_codes(t.zones, t.directory, t.addresses).dropDuplicates(["code_iris"]).where(
         F.col("code_postal").isNotNull()).select("code_iris", F.col("code_postal").alias("zone_code"))
     shapes = distinct_zone_shapes(t.zones).select("code_iris", "shape", "bbox")
-    pairs = points_in_areas(shapes, t.addresses.select("id", "code_postal", "lon", "lat"), "code_iris")
+    pairs = spatial_join_contains(shapes, t.addresses.select("id", "code_postal", "lon", "lat"), "code_iris")
     return (pairs.join(zones, "code_iris")
             .where(F.col("code_postal").isNull() | (F.col("code_postal") != F.col("zone_code")))
             .select("id", "code_postal", "code_iris", "zone_code"))
@@ -265,7 +265,7 @@ def addresses_outside_own_municipality(spark: SparkSession, tables_dir: str) ->
     shapes = distinct_zone_shapes(t.zones).select("code_iris", F.col("code_insee").alias("zone_insee"), "shape", "bbox")
     pts = _numbered(t.addresses.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
                     .select("id", "code_insee", "lon", "lat"))
-    found = points_in_areas(shapes, pts, "code_iris").join(shapes.select("code_iris", "zone_insee"), "code_iris")
+    found = spatial_join_contains(shapes, pts, "code_iris").join(shapes.select("code_iris", "zone_insee"), "code_iris")
     per_row = found.groupBy("_row").agg(
         F.max((F.col("zone_insee") == F.col("code_insee")).cast("int")).alias("_own"),
         F.min("zone_insee").alias("found_code_insee"))

@@ -64,7 +64,7 @@ def write_geojson(df: DataFrame, path: str, geom_col: str = "geom", properties:
     framed.write.options(**writer_opts).text(path)
 
 
-def read_feature_collections(spark: SparkSession, path: str, property_schema: StructType) -> DataFrame:
+def read_geojson(spark: SparkSession, path: str, property_schema: StructType) -> DataFrame:
     """One row per feature of every FeatureCollection file under ``path``.
 
     Columns: the properties in ``property_schema``, ``geometry_json`` (the geometry object as
