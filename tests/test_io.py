@@ -87,3 +87,13 @@ def test_empty_input_writes_an_empty_collection(spark, scratch):
     write_geojson(df, path, "geom", ["code_postal"])
     docs = [json.load(open(f)) for f in glob.glob(os.path.join(path, "part-*"))]
     assert docs == [{"type": "FeatureCollection", "features": []}]
+
+
+def test_package_archive_holds_the_python_sources():
+    import zipfile
+
+    from zipcontours.functions.geometry import package_archive
+
+    names = zipfile.ZipFile(package_archive()).namelist()
+    assert "zipcontours/sources/geojson.py" in names
+    assert not any("/build/" in n for n in names)

@@ -8,7 +8,9 @@ first use, adds it to the session (Spark ships it to executors) and registers
 the functions; it is idempotent per session.
 
 Set ``ZIPCONTOURS_JAR`` to a prebuilt jar to skip compilation, e.g. on a
-cluster whose driver has no JDK.
+cluster whose driver has no JDK. The Python package itself is zipped and added to the
+context with ``addPyFile``, so executors' Python workers can run its pandas functions
+without a separate install.
 """
 
 from __future__ import annotations
@@ -99,11 +101,56 @@ def _compile(out_dir: Path, name: str) -> str:
     return str(target)
 
 
+_PACKAGE = Path(__file__).resolve().parent.parent
+_SHIPPED: set[str] = set()
+
+
+def package_archive() -> str:
+    """A zip of the ``zipcontours`` package (Python files only), rebuilt when the sources change."""
+    import zipfile
+
+    files = sorted(p for p in _PACKAGE.rglob("*.py") if "build" not in p.relative_to(_PACKAGE).parts)
+    h = hashlib.sha256()
+    for p in files:
+        h.update(str(p.relative_to(_PACKAGE)).encode())
+        h.update(p.read_bytes())
+    name = f"zipcontours-py-{h.hexdigest()[:16]}.zip"
+    for d in _build_dirs():
+        if (d / name).is_file():
+            return str(d / name)
+    last_error: Exception | None = None
+    for d in _build_dirs():
+        try:
+            d.mkdir(parents=True, exist_ok=True)
+            fd, tmp = tempfile.mkstemp(prefix="zc-py-", suffix=".zip", dir=d)
+            os.close(fd)
+            with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
+                for p in files:
+                    z.write(p, str(Path("zipcontours") / p.relative_to(_PACKAGE)))
+            os.replace(tmp, d / name)
+            return str(d / name)
+        except OSError as e:
+            last_error = e
+    raise RuntimeError(f"cannot build the package archive: {last_error}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package to the executors' Python workers once per Spark context."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    with _LOCK:
+        if app not in _SHIPPED:
+            spark.sparkContext.addPyFile(package_archive())
+            _SHIPPED.add(app)
+
+
 def ensure_geometry_functions(spark: SparkSession) -> None:
-    """Make the ``st_*`` functions available in ``spark`` (idempotent)."""
+    """Make the ``st_*`` functions available in ``spark`` and ship the package (idempotent)."""
     key = spark.sparkContext.applicationId + "/" + str(id(spark._jsparkSession))
     if key in _REGISTERED:
         return
+    ship_package(spark)
     with _LOCK:
         if key in _REGISTERED:
             return
