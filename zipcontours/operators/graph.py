@@ -1,4 +1,12 @@
-"""Connected components over an edge table, as iterated DataFrame joins."""
+"""Connected components over an edge table, as iterated DataFrame joins.
+
+The rounds alternate the Large-Star and Small-Star steps of Kiveris et al. ("Connected
+Components in MapReduce and Beyond", SoCC 2014). Each step rewires every edge toward the
+smallest node it can see: a min-aggregate per node and a join, with no node's neighbours
+gathered in one place. When the edge set stops changing, every component is a star around
+its smallest node. Nodes are ordered by a hash of their id (then the id), which keeps the
+number of rounds small whatever the layout of the ids.
+"""
 
 from __future__ import annotations
 
@@ -10,39 +18,57 @@ from zipcontours.session import cut_lineage
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[str],
                          node: str = "node", src: str = "src", dst: str = "dst",
-                         max_iterations: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its component, within each group.
+                         max_iterations: int = 100) -> DataFrame:
+    """Label every node with one node id of its component, the same for the whole component.
 
     ``nodes`` has ``group_cols`` + ``node`` (a long, unique within its group); ``edges`` has
-    ``group_cols`` + ``src`` + ``dst``. Each round propagates the minimum label over the edges
-    and then jumps each label to its own label (pointer jumping), which shortens long chains
-    quickly. Every round materialises its labels together with a changed flag (in the
-    checkpoint folder when one is set), so lineage does not grow with the rounds and the
-    convergence test reads the stored flags only. Returns ``group_cols``, ``node``, ``label``.
+    ``group_cols`` + ``src`` + ``dst``. Every round's edge set is materialised (in the
+    checkpoint folder when one is set), so lineage does not grow with the rounds. Returns
+    ``group_cols``, ``node``, ``label``.
     """
     g = list(group_cols)
-    base = nodes.select(*g, F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
-    und = (edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b"))
-           .union(edges.select(*g, F.col(dst).alias("a"), F.col(src).alias("b")))
-           .where(F.col("a") != F.col("b"))
-           .distinct())
-    und = cut_lineage(und)
-    if und.limit(1).count() == 0:
-        return base
-    labels = base
+
+    def key(c):
+        return F.struct(F.xxhash64(*[F.col(x) for x in g], c).alias("p"), c.alias("n"))
+
+    base = nodes.select(*g, F.col(node).alias("node")).distinct()
+    e = (edges.select(*g, key(F.col(src)).alias("a"), key(F.col(dst)).alias("b"))
+         .where(F.col("a") != F.col("b")))
+    e = cut_lineage(e.select(*g, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    if e.limit(1).count() == 0:
+        return base.withColumn("label", F.col("node"))
+
+    def both(df):
+        return df.select(*g, F.col("a").alias("u"), F.col("b").alias("v")).union(
+            df.select(*g, F.col("b").alias("u"), F.col("a").alias("v")))
+
+    def normalised(df):
+        return (df.where(F.col("a") != F.col("b"))
+                .select(*g, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    def large_star(df):
+        b = both(df)
+        m = b.groupBy(*g, "u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
+        return normalised(b.where(F.col("v") > F.col("u")).join(m, g + ["u"])
+                          .select(*g, F.col("v").alias("a"), F.col("_m").alias("b")))
+
+    def small_star(df):
+        b = both(df).where(F.col("v") < F.col("u"))
+        m = b.groupBy(*g, "u").agg(F.min("v").alias("_m"))
+        moved = b.join(m, g + ["u"]).select(*g, F.col("v").alias("a"), F.col("_m").alias("b"))
+        own = m.select(*g, F.col("u").alias("a"), F.col("_m").alias("b"))
+        return normalised(moved.union(own))
+
     for _ in range(max_iterations):
-        spread = (und.join(labels.select(*g, F.col("node").alias("a"), "label"), g + ["a"])
-                  .select(*g, F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("_old")))
-        # The node's previous label travels through the same aggregate, so no join is needed
-        # to tell whether it changed.
-        best = (labels.select(*g, "node", "label", F.col("label").alias("_old")).union(spread)
-                .groupBy(*g, "node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
-        hop = best.select(*g, F.col("node").alias("label"), F.col("label").alias("hop"))
-        flagged = (best.join(hop, g + ["label"], "left")
-                   .select(*g, "node", F.least("label", F.coalesce("hop", "label")).alias("label"), "_old")
-                   .withColumn("_changed", F.col("label") != F.col("_old")))
-        flagged = cut_lineage(flagged)
-        labels = flagged.select(*g, "node", "label")
-        if flagged.where(F.col("_changed")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+        nxt = cut_lineage(small_star(large_star(e)))
+        changed = (nxt.join(e, g + ["a", "b"], "left_anti").limit(1).count()
+                   + e.join(nxt, g + ["a", "b"], "left_anti").limit(1).count())
+        e = nxt
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    star = both(e).groupBy(*g, "u").agg(F.min("v").alias("_m")).select(
+        *g, F.col("u.n").alias("node"), F.least("u", "_m").getField("n").alias("label"))
+    return (base.join(star, g + ["node"], "left")
+            .select(*g, "node", F.coalesce("label", "node").alias("label")))
