@@ -59,12 +59,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
         own = m.select(*g, F.col("u").alias("a"), F.col("_m").alias("b"))
         return normalised(moved.union(own))
 
+    n_edges = e.count()
     for _ in range(max_iterations):
         nxt = cut_lineage(small_star(large_star(e)))
-        changed = (nxt.join(e, g + ["a", "b"], "left_anti").limit(1).count()
-                   + e.join(nxt, g + ["a", "b"], "left_anti").limit(1).count())
-        e = nxt
-        if changed == 0:
+        # Same size and no new edge means the same edge set.
+        n_next = nxt.count()
+        same = n_next == n_edges and nxt.join(e, g + ["a", "b"], "left_anti").limit(1).count() == 0
+        e, n_edges = nxt, n_next
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
