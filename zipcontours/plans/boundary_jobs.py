@@ -103,3 +103,18 @@ def boundary_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.coalesce(F.col("is_empty"), F.lit(False)).cast("long")).alias("n_empty"))
     return (tiers.join(counts, "tier", "left")
             .select("tier", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_codes", "n_null", "n_empty")]))
+
+
+def carve_zone_tier(spark: SparkSession, tables_dir: str, masks: DataFrame,
+                    mask_keys: list[str] | None = None) -> DataFrame:
+    """Zone-tier boundaries minus the union of ``masks`` (polygonal parts only).
+
+    Returns one row per zone-tier code with the carved area, an empty flag and WKT.
+    """
+    from zipcontours.functions.geometry import st_isempty
+    from zipcontours.operators.carve import carve
+
+    build = new_build(spark, tables_dir)
+    carved = carve(build.zone_tier().select("code_postal", "geom"), masks, mask_keys or ["code_postal", "cid"])
+    return carved.select("code_postal", st_area("geom").alias("area_deg2"), st_isempty("geom").alias("is_empty"),
+                         st_astext("geom").alias("geom"))
