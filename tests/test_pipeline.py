@@ -187,3 +187,13 @@ def test_municipality_listed_twice_doubles_points(spark):
     covered = spark.createDataFrame([], "code_postal string")
     rows = sorted((r.reg or "", r.n_pairs) for r in distinct_cluster_points(a, m, covered).collect())
     assert rows == [("", 3), ("11", 3)]
+
+
+def test_tier_summary_lists_every_tier(spark, sf001):
+    from zipcontours.plans.boundary_jobs import boundary_tier_summary, build_postal_boundaries
+
+    rows = {r.tier: r for r in boundary_tier_summary(spark, sf001).collect()}
+    assert set(rows) == {"zone", "cluster", "centroid"}
+    total = build_postal_boundaries(spark, sf001).count()
+    assert sum(r.n_codes for r in rows.values()) == total
+    assert all(r.n_null <= r.n_codes and r.n_empty <= r.n_codes for r in rows.values())
