@@ -141,3 +141,10 @@ def test_covers_counts_the_boundary(spark):
     assert not one(spark, f"st_covers_xy({g}, 5D, 2D)")
     line = "st_geomfromwkt('LINESTRING(0 0, 4 4)')"
     assert one(spark, f"st_covers_xy({line}, 2D, 2D)") and not one(spark, f"st_covers_xy({line}, 2D, 3D)")
+
+
+def test_holes_and_smallest_part(spark):
+    g = "st_geomfromwkt('MULTIPOLYGON(((0 0,10 0,10 10,0 10,0 0),(4 4,6 4,6 6,4 6,4 4)),((20 0,21 0,21 1,20 1,20 0)))')"
+    assert one(spark, f"st_numholes({g})") == 1
+    assert one(spark, f"st_smallest_polygon_area({g})") == pytest.approx(1.0)
+    assert one(spark, "st_smallest_polygon_area(st_geomfromwkt('POINT(1 1)'))") is None

@@ -197,3 +197,13 @@ def test_tier_summary_lists_every_tier(spark, sf001):
     total = build_postal_boundaries(spark, sf001).count()
     assert sum(r.n_codes for r in rows.values()) == total
     assert all(r.n_null <= r.n_codes and r.n_empty <= r.n_codes for r in rows.values())
+
+
+def test_hole_report_on_hand_made_tables(spark, scratch):
+    from zipcontours.plans.report_jobs import boundary_hole_report
+
+    small_tables(spark, scratch)
+    rows = {r.code_postal: r for r in boundary_hole_report(spark, scratch).collect()}
+    assert "01100" in rows
+    r = rows["01100"]
+    assert r.carved_deg2 > 0 and r.n_polygons >= 1 and r.smallest_part_deg2 > 0

@@ -261,6 +261,16 @@ def st_numparts(c) -> Column:
     return _call("st_numparts", c)
 
 
+def st_numholes(c) -> Column:
+    """Interior rings over all polygons of the geometry."""
+    return _call("st_numholes", c)
+
+
+def st_smallest_polygon_area(c) -> Column:
+    """Area of the geometry's smallest polygon; NULL without polygons."""
+    return _call("st_smallest_polygon_area", c)
+
+
 def st_polygonal(c) -> Column:
     """Polygon parts only; NULL when there are none."""
     return _call("st_polygonal", c)

@@ -128,6 +128,25 @@ def cluster_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("lon").alias("lon_max"), F.max("lat").alias("lat_max"))
 
 
+def boundary_hole_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-tier boundaries changed by carving or holding holes, to review before publication.
+
+    One row per zone-tier code whose carved geometry lost area to the cluster hulls or has
+    interior rings: its polygon and hole counts, the area of its smallest polygon (slivers left
+    by carving show up here) and the area carved away, all in square degrees.
+    """
+    from zipcontours.functions.geometry import st_numholes, st_smallest_polygon_area
+
+    build = new_build(spark, tables_dir)
+    before = build.zone_tier().select("code_postal", st_area("geom").alias("_before"))
+    after = build.boundaries().where(F.col("tier") == "zone")
+    out = (after.join(before, "code_postal")
+           .select("code_postal", st_numpolygons("geom").alias("n_polygons"), st_numholes("geom").alias("n_holes"),
+                   st_smallest_polygon_area("geom").alias("smallest_part_deg2"),
+                   (F.col("_before") - st_area("geom")).alias("carved_deg2")))
+    return out.where((F.col("carved_deg2") > 0) | (F.col("n_holes") > 0))
+
+
 def hull_point_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster: its hull's type and how many of its points the hull fails to cover.
 
