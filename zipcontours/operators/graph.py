@@ -35,7 +35,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
     e = (edges.select(*g, key(F.col(src)).alias("a"), key(F.col(dst)).alias("b"))
          .where(F.col("a") != F.col("b")))
     e = cut_lineage(e.select(*g, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if e.limit(1).count() == 0:
+    n_edges = e.count()
+    if n_edges == 0:
         return base.withColumn("label", F.col("node"))
 
     def both(df):
@@ -59,7 +60,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
         own = m.select(*g, F.col("u").alias("a"), F.col("_m").alias("b"))
         return normalised(moved.union(own))
 
-    n_edges = e.count()
     for _ in range(max_iterations):
         nxt = cut_lineage(small_star(large_star(e)))
         # Same size and no new edge means the same edge set.
