@@ -17,13 +17,12 @@ from zipcontours.session import cut_lineage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[str],
-                         node: str = "node", src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+                         node: str = "node", src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with one node id of its component, the same for the whole component.
 
     ``nodes`` has ``group_cols`` + ``node`` (a long, unique within its group); ``edges`` has
-    ``group_cols`` + ``src`` + ``dst``. Every round's edge set is materialised (in the
-    checkpoint folder when one is set), so lineage does not grow with the rounds. Returns
+    ``group_cols`` + ``src`` + ``dst``. Every round's edge set is written to the
+    shared work folder, so lineage does not grow with the rounds. Returns
     ``group_cols``, ``node``, ``label``.
     """
     g = list(group_cols)
@@ -31,12 +30,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
     def key(c):
         return F.struct(F.xxhash64(*[F.col(x) for x in g], c).alias("p"), c.alias("n"))
 
+    def edge_state(df):
+        """Size and checksum of an edge set, in one pass: equal sets have equal ones."""
+        h = F.xxhash64(*g, "a", "b")
+        return df.agg(F.count("*").alias("n"), F.sum(h.cast("decimal(38,0)")).alias("sum"), F.bit_xor(h).alias("xor")).first()
+
     base = nodes.select(*g, F.col(node).alias("node")).distinct()
     e = (edges.select(*g, key(F.col(src)).alias("a"), key(F.col(dst)).alias("b"))
          .where(F.col("a") != F.col("b")))
     e = cut_lineage(e.select(*g, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    n_edges = e.count()
-    if n_edges == 0:
+    state = edge_state(e)
+    if not state["n"]:
         return base.withColumn("label", F.col("node"))
 
     def both(df):
@@ -60,16 +64,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
         own = m.select(*g, F.col("u").alias("a"), F.col("_m").alias("b"))
         return normalised(moved.union(own))
 
-    for _ in range(max_iterations):
+    while True:
         nxt = cut_lineage(small_star(large_star(e)))
-        # Same size and no new edge means the same edge set.
-        n_next = nxt.count()
-        same = n_next == n_edges and nxt.join(e, g + ["a", "b"], "left_anti").limit(1).count() == 0
-        e, n_edges = nxt, n_next
-        if same:
+        seen, state = state, edge_state(nxt)
+        e = nxt
+        if state == seen:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
     star = both(e).groupBy(*g, "u").agg(F.min("v").alias("_m")).select(
         *g, F.col("u.n").alias("node"), F.least("u", "_m").getField("n").alias("label"))
     return (base.join(star, g + ["node"], "left")

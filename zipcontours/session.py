@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zipcontours.functions.geometry import ensure_geometry_functions
@@ -29,44 +31,33 @@ def build_session(app: str = "zipcontours", master: str | None = None,
     return spark
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Register the geometry functions and adopt ``spark.checkpoint.dir`` when it is set."""
-    ensure_geometry_functions(spark)
+def adopt_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` when not yet in use."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-    return spark
+    return sc.getCheckpointDir()
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return spark.sparkContext.getCheckpointDir() is not None
+def prepare(spark: SparkSession) -> SparkSession:
+    """Register the geometry functions and adopt ``spark.checkpoint.dir`` when it is set."""
+    ensure_geometry_functions(spark)
+    adopt_checkpoint_dir(spark)
+    return spark
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later uses and iterations do not replay its plan.
+    """Write ``df`` to the shared work folder and read it back.
 
-    With a checkpoint directory (the cluster's shared ``spark.checkpoint.dir``) the frame is
-    written there once as a Parquet table and read back: a reliable cut that survives
-    executor loss, computed in a single job and read column-pruned afterwards. Without one
-    the frame is persisted to memory and disk, keeping its lineage so lost blocks are
-    recomputed.
+    Later uses and iterations then start from the written table instead of replaying the plan,
+    read only the columns they need, and survive the loss of an executor. See ``work_dir`` for the
+    folder.
     """
-    import uuid
-
-    spark = df.sparkSession
-    prepare(spark)
-    if not has_checkpoint_dir(spark) and spark.sparkContext.master.startswith("local"):
-        work_dir(spark, "checkpoint")
-    base = spark.sparkContext.getCheckpointDir()
-    if base is not None:
-        path = f"{base.rstrip('/')}/zipcontours-cuts/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    path = work_dir(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -76,15 +67,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     directory. A local session with neither gets its own temporary checkpoint directory; a
     cluster session with neither is an error, since executors need a shared folder.
     """
-    import tempfile
-    import uuid
-
-    prepare(spark)
-    base = spark.conf.get("spark.zipcontours.workDir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.zipcontours.workDir", None) or adopt_checkpoint_dir(spark)
     if base is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise RuntimeError("set spark.checkpoint.dir (or spark.zipcontours.workDir) to a shared folder")
-        base = tempfile.mkdtemp(prefix="zipcontours-")
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="zipcontours-"))
         base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
