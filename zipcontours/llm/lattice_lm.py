@@ -1,7 +1,8 @@
 """Log probability of texts under a word model that spells rare words from subword pieces.
 
-Counts of all training words give each known word its share less a discount. The discounted mass goes
-to spellings: a word's spelling probability is the sum over all ways to cut it into pieces of an
+Counts of all training words give each known word its share less a discount; a small weight (RECENT)
+goes to the words that the text has used so far, which tend to come back. The discounted mass goes to
+spellings: a word's spelling probability is the sum over all ways to cut it into pieces of an
 existing vocabulary (a lattice), computed by forward recursion in log space. The vocabulary's own
 ranking gives the pieces' first weights; expectation maximisation over all distinct training words
 then fits them. Characters outside the vocabulary are spelled by their UTF-8 bytes, so every text has
@@ -21,15 +22,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from zipcontours.session import cut_lineage
 
 SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-START = "▁"  # marks a word's first piece in the vocabulary
+START = " "  # stands before a word's first piece
 STOP = ""  # the event that a word ends here
 
+#: Weight of the text's own earlier words.
+RECENT = 0.15
+
 #: Words whose scores are sent to every executor; rarer ones are joined. Results do not depend on it.
 FREQUENT_WORDS = 1 << 17
 
@@ -44,7 +48,7 @@ def vocabulary_scores(model_file: str) -> dict[str, float]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     scores = {f"<{b:02X}>": -math.log(40_000) for b in range(256)} | {STOP: math.log(0.2)}
     for i in range(model.get_piece_size()):
-        piece = model.id_to_piece(i)
+        piece = model.id_to_piece(i).replace("▁", START)
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)) and piece == piece.translate(
                 str.maketrans(UPPER, LOWER)) and piece != START:
             scores[piece] = -math.log(10 - model.get_score(i))
@@ -63,21 +67,29 @@ class Lattice:
             total = math.log(sum(math.exp(scores[p]) for p in group) * (1.01 if group is first else 1))
             self.scores |= {p: scores[p] - total for p in group}
         self.bare_start = math.log(0.01 / 1.01)  # START alone, then ordinary pieces
-        self.longest = max(map(len, self.scores))
+        self.steps: dict[str, float | None] = {}  # also what pieces begin with, without a weight
+        for p in self.scores:
+            self.steps |= {p[:i]: None for i in range(1, len(p)) if p[:i] not in self.steps}
+            self.steps[p] = self.scores[p]
+        self.steps[START] = self.bare_start
 
     def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
         """For each end in START + word, the pieces that end there: start, log weight, piece."""
-        text, get = START + word, self.scores.get
-        out: list[list[tuple[int, float, str]]] = [[] for _ in range(len(text) + 1)]
-        out[1].append((0, self.bare_start, START))
-        for j in range(2, len(text) + 1):
-            here = out[j]
-            for i in range(max(0, j - self.longest), j):
-                if (w := get(text[i:j])) is not None:
-                    here.append((i, w, text[i:j]))
-            if not here or here[-1][0] != j - 1:
-                raw = text[j - 1].encode("utf-8", "surrogatepass")
-                here.append((j - 1, sum(self.scores[f"<{b:02X}>"] for b in raw), text[j - 1]))
+        text, get = START + word, self.steps.get
+        n = len(text)
+        out: list[list[tuple[int, float, str]]] = [[] for _ in range(n + 1)]
+        for i in range(n):
+            weight = get(text[i])
+            if weight is None:  # no piece of its own: spelled by its bytes
+                weight = sum(self.scores[f"<{b:02X}>"] for b in text[i].encode("utf-8", "surrogatepass"))
+            out[i + 1].append((i, weight, text[i]))
+            for j in range(i + 2, n + 1):
+                piece = text[i:j]
+                weight = get(piece, 0.0)
+                if weight is not None:
+                    if not weight:
+                        break
+                    out[j].append((i, weight, piece))
         return out
 
     @staticmethod
@@ -151,6 +163,17 @@ class WordCounts:
             return np.logaddexp(np.log(known), math.log(left) + spelling) / math.log(10)
 
 
+def _recent_shares(tokens: list[bytes]) -> np.ndarray:
+    """For each token, RECENT times the share of equal ones among the tokens before it."""
+    seen: dict[bytes, int] = {}
+    before = []
+    for w in tokens:
+        n = seen.get(w, 0)
+        before.append(n)
+        seen[w] = n + 1
+    return RECENT * np.array(before, float) / np.maximum(np.arange(len(tokens)), 1)
+
+
 def _word_table(docs: DataFrame, learn: str) -> DataFrame:
     text = F.btrim(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), F.lit(SPACE))
     return (docs.select(learn, F.explode(F.split(text, "[ \t-\r]+")).alias("word")).where("word != ''")
@@ -186,36 +209,46 @@ def text_scores(docs: DataFrame, learn: str, vocabulary: str, frequent: int = FR
     top = words.orderBy(F.desc("count"), "word").limit(frequent).toPandas()
     place = {w.encode("utf-8", "surrogatepass"): i for i, w in enumerate(top["word"])}
     known, base, model = (top[c].to_numpy(float) for c in ("count", "base", "model"))
+    chance, less = 10**model, math.log10(1 - RECENT)
     end = (float(counts.base(np.array(ends))), float(counts.share(np.array(ends), np.array(-math.inf))) if ends else
            math.log10(0.5 / (counts.tokens + 1)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = place.get
         for batch in batches:
-            rows, rare = [], []
+            rows, rare, shares = [], [], []
             for text in batch.column("text"):
                 tokens = (text.as_py() or "").encode().lower().split()
                 at = np.fromiter((get(w, -1) for w in tokens), np.int64, len(tokens))
                 other = np.flatnonzero(at < 0)
+                recent = _recent_shares(tokens)
                 rare.append([tokens[i].decode() for i in other.tolist()])
-                at = at[at >= 0]
-                rows.append((len(tokens) + 1, int((known[at] > 0).sum()) + (ends > 0), base[at].sum() + end[0], model[at].sum() + end[1]))
+                shares.append(recent[other])
+                recent, at = recent[at >= 0], at[at >= 0]
+                rows.append((len(tokens) + 1, int((known[at] > 0).sum()) + (ends > 0), base[at].sum() + end[0],
+                             np.log10((1 - RECENT) * chance[at] + recent).sum() + less + end[1]))
             sums = list(zip(*rows, strict=True)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, sums, kinds), pa.array(rare, pa.list_(pa.string()))],
-                                             ["row", "n_tokens", "_known", "_base", "_model", "_rare"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, sums, kinds), pa.array(rare, pa.list_(pa.string())),
+                                              pa.array(shares, pa.list_(pa.float64()))],
+                                             ["row", "n_tokens", "_known", "_base", "_model", "_rare", "_recent"])
 
     others = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     rows = docs.select(F.struct(*others).alias("row"), "text")
     schema = (rows.select("row").schema.add("n_tokens", "long").add("_known", "long").add("_base", "double")
-              .add("_model", "double").add("_rare", ArrayType(StringType())))
+              .add("_model", "double").add("_rare", ArrayType(StringType()))
+              .add("_recent", ArrayType(DoubleType())))
     sums = cut_lineage(rows.mapInArrow(add_up, schema).withColumn("_id", F.monotonically_increasing_id()))
-    rest = (sums.select("_id", F.explode("_rare").alias("word")).join(words, "word").groupBy("_id")
-            .agg(F.count_if(F.col("count") > 0).alias("_k"), F.sum("base").alias("_b"), F.sum("model").alias("_m")))
+    # Very long words are less likely than the smallest double, so they stay logarithms.
+    mixed = F.when(F.col("recent") > 0, F.log10((1 - RECENT) * F.pow(F.lit(10.0), "model") + F.col("recent"))
+                   ).otherwise(F.col("model") + less)
+    rest = (sums.select("_id", F.inline(F.arrays_zip(F.col("_rare").alias("word"), F.col("_recent").alias("recent"))))
+            .join(words, "word").groupBy("_id")
+            .agg(F.count_if(F.col("count") > 0).alias("_k"), F.sum("base").alias("_b"), F.sum(mixed).alias("_m")))
 
     def add(frequent: str, rare: str) -> Column:
         return F.col(frequent) + F.coalesce(rare, F.lit(0))
 
-    return sums.drop("_rare").join(rest, "_id", "left").select(
+    return sums.drop("_rare", "_recent").join(rest, "_id", "left").select(
         "row.*", "n_tokens", add("_known", "_k").alias("n_known"), F.lit(counts.tokens).cast("long").alias("train_tokens"),
         add("_base", "_b").alias("base_score"), add("_model", "_m").alias("score"))
