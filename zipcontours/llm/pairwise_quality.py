@@ -23,6 +23,9 @@ MAX_SAMPLE = 10_000
 MAX_PAIRS = 200_000
 CUT_SCORE = 0.3
 
+#: Length of the array that ``features`` returns.
+N_FEATURES = 13
+
 
 def features(text: Column) -> Column:
     """Measures of a whole text as an array of doubles; NULL counts as empty."""
@@ -72,7 +75,7 @@ def fit_worth(good: np.ndarray, bad: np.ndarray, pairs: int = MAX_PAIRS, penalty
 
     Without rows of either class every worth is 0 and every document passes.
     """
-    width = (good if len(good) else bad).shape[1] if len(good) or len(bad) else 0
+    width = good.shape[1]
     if not len(good) or not len(bad):
         return WorthModel([0.0] * width, [1.0] * width, [0.0] * (2 * width), -1.0)
     both = np.vstack([good, bad])
@@ -115,7 +118,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMP
     # At most 2 x max_sample ids: small enough to send to every executor.
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
             .select("_quality", features(F.col("text")).alias("x")).collect())
-    x = np.array([r["x"] for r in rows]).reshape(len(rows), -1)
+    x = np.array([r["x"] for r in rows]).reshape(len(rows), N_FEATURES)
     y = np.array([r["_quality"] for r in rows], dtype=int)
     return fit_worth(x[y == 1], x[y == 0])
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words kept per task process. Frequent words come early and stay; the rest is encoded on sight.
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 
 #: Control characters that str.split() takes for white space and tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
