@@ -4,45 +4,52 @@ A good document is preferred to a bad one. The model gives each document a worth
 features, such that P(a preferred to b) = sigmoid(worth(a) - worth(b)); it is fitted by logistic
 loss on the features' differences over preference pairs. The cut between good and bad is a quantile
 of the worths of the sample, and ``score`` maps the worths to 0..1 so that the cut lies at
-``CUT_SCORE``. Features are computed on the executors by DataFrame functions from whole texts.
+``CUT_SCORE``. Features come from whole texts.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = " \t\n\x0b\f\r"
-
 #: Labelled documents of either class that a fit uses at most, and preference pairs drawn from them.
 MAX_SAMPLE = 10_000
 MAX_PAIRS = 200_000
 CUT_SCORE = 0.3
 
-#: Length of the array that ``features`` returns.
-N_FEATURES = 13
+
+#: Kinds of characters whose shares of the text are features.
+KINDS = [k.encode() for k in (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&<>", "|", "'\"()[]{}-_/\\=+~^@`",
+                              string.whitespace, "\n")]
+
+
+#: Length of the array that ``text_features`` returns.
+N_FEATURES = 4 + len(KINDS)
+
+
+def text_features(text: str) -> list[float]:
+    """Measures of a whole text: its words, how many differ, how long they are, and its characters."""
+    raw = text.encode()
+    words = raw.split()
+    n, distinct, size = max(len(words), 1), len(set(words)), max(len(raw), 1)
+    return [math.log1p(n), distinct / n, math.log1p(distinct), size / n,
+            *((len(raw) - len(raw.translate(None, kind))) / size for kind in KINDS)]
 
 
 def features(text: Column) -> Column:
-    """Measures of a whole text as an array of doubles; NULL counts as empty."""
-    t = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(t), F.lit(1))
+    """``text_features`` of a text column as an array of doubles; NULL counts as empty."""
 
-    def share(of: str) -> Column:
-        return (F.length(t) - F.length(F.translate(t, of, ""))) / chars
+    @F.arrow_udf("array<double>")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array((text_features(t.as_py() or "") for t in texts), pa.list_(pa.float64()))
 
-    words = F.split(F.btrim(t, F.lit(SPACE)), "[ \t-\r]+")
-    n = F.size(words)
-    distinct = F.size(F.array_distinct(words))
-    return F.array(
-        F.log1p(n), distinct / n, F.log1p(distinct), chars / n,
-        share(string.ascii_uppercase), share(string.digits), share(".,;:"), share("!?"), share("#*$%&<>"),
-        share("|"), share("'\"()[]{}-_/\\=+~^@`"), share(SPACE), share("\n"),
-    ).cast("array<double>")
+    return of(text)
 
 
 @dataclass(frozen=True)
@@ -125,6 +132,5 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMP
 
 def quality_scored(docs: DataFrame, model: WorthModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, empty texts too) and ``predicted`` (1 from ``CUT_SCORE`` on)."""
-    # The features stand in a step of their own, so that they are computed once a document.
     return (docs.withColumn("_x", features(F.col("text"))).withColumn("score", model.score(F.col("_x"))).drop("_x")
             .withColumn("predicted", (F.col("score") >= CUT_SCORE).cast("int")))
