@@ -26,8 +26,11 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pass_quality_score(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier takes for good ones."""
-    model = learn_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    """Documents that the quality classifier takes for good ones.
+
+    It learns from the labelled documents of the whole table, since earlier stages leave few bad ones.
+    """
+    model = learn_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return quality_scored(docs, model).where("predicted = 1").select(docs.columns)
 
 
