@@ -62,15 +62,15 @@ def resolve_metric_crs(df: DataFrame, region_crs: DataFrame, reg_col: str = "reg
     """Add the metric SRID of each row's region, ``default`` when NULL or unknown.
 
     With ``normalize`` the region codes are compared without leading zeros ('01' matches '1');
-    otherwise as exact text. The region table is a handful of fixed rows, so it is broadcast.
+    otherwise as exact text.
     """
     if normalize:
         key, rkey = strip_leading_zeros(reg_col), strip_leading_zeros("region_code")
     else:
         key, rkey = F.col(reg_col), F.col("region_code")
     # One system per key, the smallest when two codes meet after zero trimming ('1' and '01').
-    r = F.broadcast(region_crs.select(rkey.alias("_rk"), F.col("srid").alias("_srid"))
-                    .groupBy("_rk").agg(F.min("_srid").alias("_srid")))
+    r = (region_crs.select(rkey.alias("_rk"), F.col("srid").alias("_srid"))
+         .groupBy("_rk").agg(F.min("_srid").alias("_srid")))
     return (df.withColumn("_k", key).join(r, F.col("_k") == F.col("_rk"), "left")
             .withColumn(out_col, F.coalesce(F.col("_srid"), F.lit(default)).cast("int"))
             .drop("_k", "_rk", "_srid"))

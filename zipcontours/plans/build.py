@@ -39,7 +39,7 @@ from zipcontours.operators.clusters import (
 from zipcontours.operators.dissolve import dissolve, zone_tier_boundaries
 from zipcontours.operators.merge import merge_layers, validate_codes
 from zipcontours.operators.spatial import DEFAULT_CELL_DEG, zone_shapes
-from zipcontours.session import cut_lineage, prepare
+from zipcontours.session import adopt_checkpoint_dir, cut_lineage, prepare
 from zipcontours.sources.commits import committed_path, write_committed
 from zipcontours.sources.delimited import write_wkt_csv
 from zipcontours.sources.geojson import write_geojson
@@ -79,6 +79,9 @@ class BoundaryBuild:
 
     def __post_init__(self):
         prepare(self.spark)
+        if self.stage_dir and not (self.spark.conf.get("spark.zipcontours.workDir", None) or adopt_checkpoint_dir(self.spark)):
+            # No shared work folder is set: intermediate tables go beside the stages.
+            self.spark.conf.set("spark.zipcontours.workDir", f"{self.stage_dir.rstrip('/')}/work")
         self._cache: dict[str, DataFrame] = {}
 
     # ---- stage bookkeeping ----------------------------------------------------

@@ -62,8 +62,14 @@ def _polygonal_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("bbox", st_bbox("shape")).where(F.col("bbox").isNotNull()))
 
 
+OVERLAP_TOLERANCE = 1e-9
+
+
 def boundary_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of codes whose finished boundaries share positive area."""
+    """Pairs of codes whose finished boundaries share area.
+
+    Up to OVERLAP_TOLERANCE of the smaller boundary is rounding along a common edge, not an overlap.
+    """
     polys = cut_lineage(_polygonal_boundaries(spark, tables_dir).withColumn("area", st_area("shape")))
     a = polys.select(F.col("code_postal").alias("code_a"), "bbox")
     b = polys.select(F.col("code_postal").alias("code_b"), "bbox")
@@ -72,7 +78,7 @@ def boundary_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     gb = polys.select(F.col("code_postal").alias("code_b"), F.col("shape").alias("_gb"), F.col("area").alias("_ab"))
     return (pairs.join(ga, "code_a").join(gb, "code_b")
             .withColumn("overlap_deg2", st_overlap_area("_ga", "_gb"))
-            .where(F.col("overlap_deg2") > 0)
+            .where(F.col("overlap_deg2") > OVERLAP_TOLERANCE * F.least("_aa", "_ab"))
             .select("code_a", "code_b", "overlap_deg2",
                     (F.col("overlap_deg2") / F.col("_aa")).alias("share_a"),
                     (F.col("overlap_deg2") / F.col("_ab")).alias("share_b")))

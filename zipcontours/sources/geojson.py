@@ -33,8 +33,8 @@ def _frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sep.iloc[0] = _HEADER
             started = True
         yield pd.DataFrame({"value": sep + feats})
-    if started:
-        yield pd.DataFrame({"value": [_FOOTER]})
+    # A partition without rows may still get a file, which has to be valid too.
+    yield pd.DataFrame({"value": [_FOOTER if started else _EMPTY]})
 
 
 def feature_text(df: DataFrame, geom_col: str, properties: list[str], decimals: int = 9) -> DataFrame:
@@ -48,7 +48,7 @@ def feature_text(df: DataFrame, geom_col: str, properties: list[str], decimals:
 
 def write_geojson(df: DataFrame, path: str, geom_col: str = "geom", properties: list[str] | None = None,
                   decimals: int = 9, compression: str | None = None) -> None:
-    """Write ``df`` as FeatureCollection files in the new folder ``path`` (one per non-empty partition).
+    """Write ``df`` as FeatureCollection files in the new folder ``path`` (one per partition).
 
     ``properties`` default to every column except the geometry. An empty input still writes
     one file holding ``"features": []``.

@@ -62,9 +62,13 @@ DEFAULT_METRIC_SRID = 2154
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's fixed schema."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet`` with the table's fixed schema; a missing column is an error."""
+    schema, path = SCHEMAS[name], f"{folder.rstrip('/')}/{name}.parquet"
+    found = spark.read.parquet(path).columns
+    missing = [c for c in schema.names if c not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:
