@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipcontours.session import cut_lineage
+
 #: Lengths are summed in blocks, then over the blocks, so no task sorts all of them.
 BLOCK = 1024
 
@@ -18,8 +20,9 @@ def length_histogram(lengths: DataFrame, length: Column) -> DataFrame:
     tokens. For a limit between two rows take the row below: the documents are the same, and cutting
     keeps ``n_longer`` tokens more per step. An empty table has no rows.
     """
-    counts = (lengths.select(length.cast("long").alias("length")).where("length is not null")
-              .groupBy("length").agg(F.count("*").alias("n_docs"))
+    # Written once: the lengths may come from a tokenizer, which each use or filter of them would run again.
+    found = cut_lineage(lengths.groupBy(length.cast("long").alias("length")).agg(F.count("*").alias("n_docs")))
+    counts = (found.where("length is not null")
               .withColumns({"_block": F.floor(F.col("length") / BLOCK), "_tokens": F.col("length") * F.col("n_docs")}))
     every = Window.partitionBy()
     later = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
