@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -101,9 +103,25 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "words")).where(F.size("words") > 0)
 
 
+def _pairs_of(notice: str) -> list[tuple[str, str]]:
+    return list(dict.fromkeys(itertools.pairwise(re.findall(r"[a-z0-9]+", notice.lower()))))
+
+
 def _notice_pairs(notice: str) -> Column:
-    words = re.findall(r"[a-z0-9]+", notice.lower())
-    return F.array(*[F.lit(x) for x in dict.fromkeys(map(" ".join, itertools.pairwise(words)))])
+    return F.array(*[F.lit(" ".join(x)) for x in _pairs_of(notice)])
+
+
+def telling_words(notices: Iterable[str]) -> list[str]:
+    """Words of which a paragraph needs at least one to hold ``MIN_WORDING`` of any notice: without them,
+    too few of each notice's word pairs are left. Words of few notices come first, then long ones."""
+    telling: set[str] = set()
+    paired = [_pairs_of(n) for n in notices]
+    uses = Counter(w for pairs in paired for w in set(itertools.chain(*pairs)))
+    for pairs in paired:
+        words = sorted(set(itertools.chain(*pairs)), key=lambda w: (uses[w], -len(w), w))
+        while sum(telling.isdisjoint(pair) for pair in pairs) >= MIN_WORDING * len(pairs):
+            telling.add(next(w for w in words if w not in telling))
+    return sorted(telling)
 
 
 def _share_held(pairs: Column, notices: Column) -> Column:
@@ -161,7 +179,10 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per paragraph that is a licence notice: ``doc_id``, ``paragraph``, ``family`` (SPDX
     identifier), ``probability`` and ``wording``, the share of a known notice that it holds. NULL and blank
     texts have none."""
-    found = model.predicted(paragraphs(docs)).where(F.col("probability") >= model.least)
+    # Paragraphs that the comparison of wordings would turn down in any case need no prediction.
+    telling = F.array(*map(F.lit, telling_words(itertools.chain(*NOTICES.values()))))
+    likely = paragraphs(docs).where(F.arrays_overlap("words", telling))
+    found = model.predicted(likely).where(F.col("probability") >= model.least)
     known = F.create_map(*[x for f, texts in NOTICES.items() for x in (F.lit(f), F.array(*map(_notice_pairs, texts)))])
     wording = _share_held(F.col("_own"), known[F.col("family")])
     return (found.withColumn("_own", _pairs(F.col("words"))).withColumn("wording", wording).where(F.col("wording") >= MIN_WORDING)
