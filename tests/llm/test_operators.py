@@ -202,6 +202,16 @@ def test_licences_are_found_and_ordinary_text_is_not(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(100, 1, "MIT"), (101, 0, "Apache-2.0")}
 
 
+def test_a_text_without_telling_words_holds_too_little_of_every_notice():
+    notices = [n for texts in licences.NOTICES.values() for n in texts]
+    telling = set(licences.telling_words(notices))
+    for notice in notices:
+        words = re.findall("[a-z0-9]+", notice.lower())
+        pairs = set(zip(words, words[1:], strict=False))
+        held = {pair for pair in pairs if not telling & set(pair)}
+        assert len(held) < licences.MIN_WORDING * len(pairs), notice
+
+
 def test_spellings_add_up_all_segmentations():
     scores = {lattice_lm.STOP: -1.0, " a": -1.0, " ab": -2.0, "a": -1.5, "b": -1.0, "ab": -2.0} | {f"<{b:02X}>": -9.0 for b in range(256)}
     lattice = lattice_lm.Lattice(scores)
