@@ -97,6 +97,16 @@ def test_resume_after_each_stage_gives_the_same_result(spark, scratch):
         assert third.ran == []
 
 
+def test_over_long_codes_are_never_committed(spark, scratch):
+    small_tables(spark, scratch)
+    build = new_build(spark, scratch, os.path.join(scratch, "stages"))
+    # A directory code that is made up too long for the test.
+    build.directory = build.directory.withColumn("code_postal", F.regexp_replace("code_postal", "^01400$", "0140000"))
+    with pytest.raises(ConstraintViolation):
+        build.boundaries()
+    assert not build.is_complete("boundaries")
+
+
 def test_incomplete_stage_is_redone(spark, scratch):
     small_tables(spark, scratch)
     d = os.path.join(scratch, "partial")

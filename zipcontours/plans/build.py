@@ -159,14 +159,15 @@ class BoundaryBuild:
             covered = zone.select("code_postal").union(cluster.select("code_postal"))
             centroid = (centroid_geometry(centroid_fallback(self.directory, covered))
                         .withColumn("tier", F.lit("centroid")))
-            return merge_layers([zone, cluster, centroid], ["code_postal", "tier", "geom"])
-        out = self._stage("boundaries", run)
-        return out
+            # Written before the check, which would compute everything once more; only valid codes are committed.
+            merged = cut_lineage(merge_layers([zone, cluster, centroid], ["code_postal", "tier", "geom"]))
+            validate_codes(merged, "code_postal", max_length=5)
+            return merged
+        return self._stage("boundaries", run)
 
     def run(self) -> DataFrame:
-        """Run every unfinished stage; validate the result; write the exports."""
+        """Run every unfinished stage and write the exports."""
         result = self.boundaries()
-        validate_codes(result, "code_postal", max_length=5)
         self._result = result
         self._export("export_csv", lambda df, p: write_wkt_csv(df, p, ["code_postal"], "geom",
                                                                compression=self.params.csv_compression))
