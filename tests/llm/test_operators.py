@@ -100,6 +100,19 @@ def test_rules_reject_symbol_junk_and_few_good_documents(spark):
     assert quality_rules.apply_quality_rules(empty(table), table.select("doc_id", "quality")).count() == 0
 
 
+def test_languages_with_few_hundred_good_documents_are_judged(spark):
+    rng = random.Random(6)
+    rows = []
+    for lang, good in (("en", 2000), ("fr", 300), ("de", 240), ("xx", 100)):
+        for i in range(good + 20):
+            words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+            rows.append((len(rows), " ".join(w + "#" * (i >= good) for w in words), lang, int(i < good)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = quality_rules.apply_quality_rules(table.drop("quality"), table.select("doc_id", "quality"))
+    rejected = got.where("not kept").join(table.select("doc_id", "quality"), "doc_id").groupBy("lang", "quality").count().collect()
+    assert {tuple(r) for r in rejected} == {("en", 0, 20), ("fr", 0, 20), ("de", 0, 20)}  # xx has too few labels
+
+
 def test_pairwise_scores_tell_held_out_documents_apart(spark, docs):
     rng = random.Random(7)
     rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(30 + i % 40)), 1) for i in range(300)]
