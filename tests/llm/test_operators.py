@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -215,6 +216,29 @@ def test_licences_are_found_and_ordinary_text_is_not(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(100, 1, "MIT"), (101, 0, "Apache-2.0")}
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use it.")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+           "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:")
+    rng = random.Random(14)
+    prose = [" ".join("".join(rng.choices("aeioulnrst", k=5)) for _ in range(12)) for _ in range(300)]
+    rows = [(i, "\n".join(prose[4 * i:4 * i + 4])) for i in range(60)]
+    want = Counter({(None, i, "MIT"): 2 for i in range(30)})
+    for family, notice, start in (("MIT", mit, "Permission"), ("GPL-3.0", gpl, "under the"), ("BSD-3-Clause", bsd, "Redistribution")):
+        for width in (40, 72, 80, 1000):
+            wrapped = textwrap.wrap(notice, width, initial_indent=" * ", subsequent_indent=" * ")
+            text = "\n".join([*prose[240:240 + width % 7], "", *wrapped, *prose[250:255]])
+            want[len(rows), text[:re.search(start.replace(" ", r"\W+"), text).start()].count("\n"), family] += 1
+            rows.append((len(rows), text))
+    rows += [(None, "SPDX-License-Identifier: MIT\n" * 30)] * 2
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r["doc_id"], r["paragraph"], r["family"]) for r in licences.find_licences(table, licences.learn_licences(table)).collect())
+    assert found == want
+
+
 def test_a_text_without_telling_words_holds_too_little_of_every_notice():
     notices = [n for texts in licences.NOTICES.values() for n in texts]
     telling = set(licences.telling_words(notices))

@@ -1,10 +1,10 @@
-"""Licence notices in documents: a trained paragraph classifier, confirmed against known wording.
+"""Licence notices in documents: places with known wording, confirmed by a trained classifier.
 
 A multinomial logistic regression over sparse word n-grams tells licence families apart, with one more
 class for everything else. It learns from known notices in several wordings and from paragraphs of the
-documents themselves. How sure a prediction must be is calibrated on paragraphs kept out of the fit. A
-prediction counts only if the paragraph also holds most of the wording of one of the family's notices.
-Everything is DataFrame functions and Spark's own machine learning.
+documents themselves. How sure a prediction must be is calibrated on paragraphs kept out of the fit. It
+judges the places that hold most of the wording of a notice, wherever lines break: a text's words are
+searched in overlapping runs. Everything is DataFrame functions and Spark's own machine learning.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -81,7 +81,7 @@ UNKNOWN = "unknown"
 MAX_SAMPLE_DOCS = 1000
 #: Share of other paragraphs that may be taken for a licence before the wording is compared.
 FALSE_SHARE = 0.001
-#: Share of a notice's word pairs that a paragraph must hold.
+#: Share of a notice's word pairs that a place must hold.
 MIN_WORDING = 0.8
 
 
@@ -103,6 +103,32 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "words")).where(F.size("words") > 0)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _reach(n_words: int) -> int:
+    """Words among which a notice of ``n_words`` must stand: some may be added, as in ``(the "Software")``."""
+    return n_words + n_words // 4 + 2
+
+
+def word_runs(docs: DataFrame, telling: Column, step: int, length: int) -> DataFrame:
+    """Runs of ``length`` words, one from every ``step``-th word of the whole text, that hold a ``telling`` word:
+    ``doc_id``, ``_doc`` (a number of the row) and ``run`` (``first``, the place of its first word; ``words``;
+    ``lines``, the line of each word, from 0)."""
+    def runs(lines: Column) -> Column:
+        numbers = F.flatten(F.transform(lines, lambda x, i: F.array_repeat(i, F.size(x))))
+        return _let(F.struct(F.flatten(lines).alias("words"), numbers.alias("lines")), lambda t: F.filter(
+            F.transform(F.sequence(F.lit(0), F.greatest(F.size(t["words"]) - 1, F.lit(0)), F.lit(step)), lambda i: F.struct(
+                i.alias("first"), F.slice(t["words"], i + 1, length).alias("words"), F.slice(t["lines"], i + 1, length).alias("lines"))),
+            lambda x: F.arrays_overlap(x["words"], telling)))
+
+    lines = F.transform(F.split("text", "\n"), _words)
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_doc")).select(
+        "doc_id", "_doc", F.explode(_let(lines, runs)).alias("run"))
+
+
 def _pairs_of(notice: str) -> list[tuple[str, str]]:
     return list(dict.fromkeys(itertools.pairwise(re.findall(r"[a-z0-9]+", notice.lower()))))
 
@@ -112,7 +138,7 @@ def _notice_pairs(notice: str) -> Column:
 
 
 def telling_words(notices: Iterable[str]) -> list[str]:
-    """Words of which a paragraph needs at least one to hold ``MIN_WORDING`` of any notice: without them,
+    """Words of which a text needs at least one to hold ``MIN_WORDING`` of any notice: without them,
     too few of each notice's word pairs are left. Words of few notices come first, then long ones."""
     telling: set[str] = set()
     paired = [_pairs_of(n) for n in notices]
@@ -147,7 +173,7 @@ class LicenceModel:
 
 def learn_licences(docs: DataFrame, max_sample_docs: int = MAX_SAMPLE_DOCS) -> LicenceModel:
     """Fit on the known notices and on paragraphs of at most ``max_sample_docs`` documents, taken by a hash
-    of their id. Paragraphs with the wording of a notice are no examples of other text."""
+    of their id. Paragraphs with the wording of a notice, or of a part of one, are no examples of other text."""
     spark = docs.sparkSession
     labels = {f: float(i) for i, f in enumerate([*NOTICES, UNKNOWN])}
     known = [(labels[f], f"{lead} {text}") for f, texts in NOTICES.items() for text in texts for lead in LEADS]
@@ -157,7 +183,8 @@ def learn_licences(docs: DataFrame, max_sample_docs: int = MAX_SAMPLE_DOCS) -> L
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample_docs)
     every = F.array(*[_notice_pairs(t) for texts in NOTICES.values() for t in texts])
     paired = cut_lineage(paragraphs(sample).withColumn("_own", _pairs(F.col("words"))))
-    other = paired.where(_share_held(F.col("_own"), every) < 0.5).select(
+    part = F.coalesce(F.array_max(F.transform(every, lambda n: F.size(F.array_intersect(n, F.col("_own"))))) / F.size("_own"), F.lit(0.0))
+    other = paired.where((_share_held(F.col("_own"), every) < 0.5) & (part < 0.5)).select(
         F.lit(labels[UNKNOWN]).alias("label"), "words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("held_out")).cache()
 
     steps = [NGram(n=2, inputCol="words", outputCol="_pairs"),
@@ -175,15 +202,48 @@ def learn_licences(docs: DataFrame, max_sample_docs: int = MAX_SAMPLE_DOCS) -> L
     return model
 
 
+def _places(run: Column, notice: Column, step: int) -> Column:
+    """Where among the first ``step`` words of a run a notice may start: ``start``, ``line``, ``wording`` and the
+    ``words`` up to its last known pair."""
+    words = run["words"]
+    pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1)))
+
+    def place(own: Column, i: Column) -> Column:
+        here = F.slice(own, i + 1, notice["reach"] - 1)
+        known = F.filter(F.transform(here, lambda x, j: F.when(F.array_contains(notice["pairs"], x), j)), lambda j: j.isNotNull())
+        return F.struct((run["first"] + i).alias("start"), F.get(run["lines"], i).alias("line"),
+                        (F.size(F.array_intersect(notice["pairs"], here)) / F.size(notice["pairs"])).alias("wording"),
+                        F.slice(words, i + 1, F.coalesce(F.array_max(known), F.lit(0)) + 2).alias("words"))
+
+    return _let(pairs, lambda own: F.filter(F.transform(
+        F.filter(F.sequence(F.lit(0), F.least(F.lit(step), F.size(own)) - 1), lambda i: F.array_contains(notice["pairs"], F.get(own, i))),
+        lambda i: place(own, i)), lambda x: x["wording"] >= MIN_WORDING))
+
+
+def _apart(places: Column) -> Column:
+    """Of places sorted by ``start``, those that begin after the notice before them."""
+    none = F.filter(places, lambda x: F.lit(False))
+    return F.aggregate(places, none, lambda a, x: F.when(
+        (F.size(a) == 0) | (x["start"] >= F.get(a, F.size(a) - 1)["start"] + F.get(a, F.size(a) - 1)["n_words"]),
+        F.concat(a, F.array(x))).otherwise(a))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """One row per paragraph that is a licence notice: ``doc_id``, ``paragraph``, ``family`` (SPDX
-    identifier), ``probability`` and ``wording``, the share of a known notice that it holds. NULL and blank
-    texts have none."""
-    # Paragraphs that the comparison of wordings would turn down in any case need no prediction.
-    telling = F.array(*map(F.lit, telling_words(itertools.chain(*NOTICES.values()))))
-    likely = paragraphs(docs).where(F.arrays_overlap("words", telling))
-    found = model.predicted(likely).where(F.col("probability") >= model.least)
-    known = F.create_map(*[x for f, texts in NOTICES.items() for x in (F.lit(f), F.array(*map(_notice_pairs, texts)))])
-    wording = _share_held(F.col("_own"), known[F.col("family")])
-    return (found.withColumn("_own", _pairs(F.col("words"))).withColumn("wording", wording).where(F.col("wording") >= MIN_WORDING)
-            .select("doc_id", "paragraph", "family", "probability", "wording"))
+    """One row per licence notice: ``doc_id``, ``paragraph`` (the line where it starts, from 0), ``family`` (SPDX
+    identifier), ``probability`` and ``wording``, the share of a known notice that it holds. Notices may go on
+    over any number of lines. NULL and blank texts have none."""
+    known = [(f, n, len(re.findall(r"[a-z0-9]+", n.lower()))) for f, texts in NOTICES.items() for n in texts]
+    step = max(n for _, _, n in known)
+    telling = F.array(*map(F.lit, telling_words(n for _, n, _ in known)))
+    notices = F.array(*[F.struct(F.lit(f).alias("of"), F.lit(n).alias("n_words"), F.lit(_reach(n)).alias("reach"),
+                                 _notice_pairs(text).alias("pairs")) for f, text, n in known])
+    held = _let(_pairs(F.col("run.words")), lambda own: F.filter(
+        notices, lambda n: F.size(F.array_intersect(n["pairs"], own)) >= MIN_WORDING * F.size(n["pairs"])))
+    # A notice that starts within the first ``step`` words of a run ends within the run.
+    likely = word_runs(docs, telling, step, step + _reach(step)).select("doc_id", "_doc", "run", F.explode(held).alias("notice"))
+    places = likely.select("doc_id", "_doc", "notice.of", "notice.n_words", F.inline(_places(F.col("run"), F.col("notice"), step)))
+    found = model.predicted(places).where((F.col("probability") >= model.least) & (F.col("family") == F.col("of")))
+    each = found.groupBy("_doc", "family").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(
+        F.struct("start", "n_words", "line", "probability", "wording"))).alias("places"))
+    return each.select("doc_id", "family", F.inline(_apart(F.col("places")))).select(
+        "doc_id", F.col("line").alias("paragraph"), "family", "probability", "wording")
