@@ -35,9 +35,14 @@ def pass_quality_score(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs, shingle=3, max_bits=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, and of rows with equal ids
+    or none the first. Ids may be missing or repeated, so rows are told apart by a number of their own."""
+    rows = cut_lineage(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")))
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")
+    groups = near_duplicates(rows.select(order.alias("doc_id"), F.col("document.text").alias("text")), shingle=3, max_bits=3)
+    first = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
