@@ -19,10 +19,16 @@ from zipcontours.llm.simhash import near_duplicates
 from zipcontours.session import cut_lineage
 
 
+def _carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """Only ``columns``, and each whole row as ``document``, which no computed column can replace."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("document"))
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return apply_quality_rules(docs, labels, keep=docs.columns).where("kept").select(docs.columns)
+    judged = apply_quality_rules(_carried(docs, "doc_id", "lang", "text"), labels, keep=["document"])
+    return judged.where("kept").select("document.*")
 
 
 def pass_quality_score(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def pass_quality_score(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     It learns from the labelled documents of the whole table, since earlier stages leave few bad ones.
     """
     model = learn_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_scored(docs, model).where("predicted = 1").select(docs.columns)
+    return quality_scored(_carried(docs, "text"), model).where("predicted = 1").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,8 +53,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that benchmark items don't cover to a relevant part."""
-    found = benchmark_hits(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.where(~contaminated(F.col("n_words"), words_hit(F.col("hits")))).select(docs.columns)
+    found = benchmark_hits(_carried(docs, "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.where(~contaminated(F.col("n_words"), words_hit(F.col("hits")))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
