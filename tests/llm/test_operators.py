@@ -317,6 +317,16 @@ def test_benchmark_passages_equal_a_search_of_all_windows(spark):
             assert (r["n_words"], r["n_hit"], {h["item"] for h in r["hits"]}) == (len(own), len(hit), held)
 
 
+def test_copies_of_a_benchmark_item_are_collected_once(spark, monkeypatch):
+    collected = []
+    windows = decontaminate.Windows
+    monkeypatch.setattr(decontaminate, "Windows", lambda items, *rest: collected.extend(items) or windows(items, *rest))
+    items = spark.createDataFrame([(1, "a b c")] * 500 + [(2, "d e f")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x a b c y")], "doc_id long, text string")
+    assert [h["item"] for h in decontaminate.benchmark_hits(docs, items).first()["hits"]] == ["1"]
+    assert sorted(collected) == [("1", "a b c"), ("2", "d e f")]
+
+
 def test_token_totals_for_every_limit(spark):
     lengths = [0, 0, 3, 7, 7, 1500, 5000]
     table = spark.createDataFrame([(n,) for n in lengths], "n int")

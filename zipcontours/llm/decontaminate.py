@@ -112,6 +112,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, block_wo
     """
     docs = docs.drop("n_words", "hits")
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
+    items = cut_lineage(items.distinct())  # copies of one item would all fall into one block
     size = items.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
     blocks = max(1, math.ceil(size / 4 / block_words))  # words are rarely shorter than three letters and a space
     rows = docs.withColumns({"n_words": F.lit(None).cast("bigint"), "hits": F.array().cast(
