@@ -149,6 +149,11 @@ def test_packed_sequences_keep_every_capacity(spark, limits, score):
         assert len(bins) <= 1.02 * sum(n for _, n in rows) / 50 + 1
 
 
+def test_documents_and_attention_cost_count_in_the_choice_of_a_bin():
+    # The last piece leaves no token free in any bin; the one with two pieces has the least left of documents.
+    assert packing.plan_bins({19: 2, 17: 1, 2: 1, 1: 1}, 20) == [(2, [(19, 1)]), (1, [(17, 1), (2, 1), (1, 1)])]
+
+
 def test_pieces_join_to_the_documents_ids(docs):
     with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = Encoder(f.read())

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from zipcontours.llm.tokens import token_ids
 from zipcontours.session import cut_lineage
 
+#: Weights of what is left of tokens, documents and attention cost when a bin is chosen; tokens come first.
+WEIGHTS = (1.0, 0.01, 0.01)
+
 PLACES = "length bigint, first_rank bigint, places bigint, per_bin bigint, first_bin bigint, first_offset bigint"
 
 
@@ -40,7 +43,7 @@ class _Bins:
 
 
 def plan_bins(histogram: dict[int, int], tokens: int, documents: int | None = None, attention: int | None = None,
-              weights: tuple[float, float, float] = (1.0, 0.0, 0.0), score: str = "norm"
+              weights: tuple[float, float, float] = WEIGHTS, score: str = "norm"
               ) -> list[tuple[int, list[tuple[int, int]]]]:
     """Plan bins for ``histogram`` (pieces by length, each at most ``tokens``), longest first.
 
@@ -102,7 +105,7 @@ def _places(plan: list[tuple[int, list[tuple[int, int]]]]) -> list[tuple]:
 
 
 def pack(pieces: DataFrame, tokens: int, documents: int | None = None, attention: int | None = None,
-         length: str = "length", score: str = "norm", weights: tuple[float, float, float] = (1.0, 0.0, 0.0)) -> DataFrame:
+         length: str = "length", score: str = "norm", weights: tuple[float, float, float] = WEIGHTS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the token at which each starts in its sequence.
 
     Sequences have no gaps and keep every capacity (see ``plan_bins``). Pieces are written once and
