@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipcontours.llm.decontaminate import benchmark_hits, contaminated, words_hit
+from zipcontours.llm.language import language_of, learn_languages
 from zipcontours.llm.lattice_lm import text_scores
 from zipcontours.llm.licences import find_licences, learn_licences
 from zipcontours.llm.packing import document_pieces, pack
@@ -111,3 +112,12 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = _table(spark, tables_dir, "documents").select(
         token_ids(F.col("text"), tokenizer_path("byte_bpe_50k.json")).alias("ids"))
     return length_histogram(ids, F.length("ids") / 4)
+
+
+def tell_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of all documents, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    languages = learn_languages(docs.where(~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), languages).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), F.col("told.score").alias("score"))
