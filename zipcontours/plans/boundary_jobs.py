@@ -20,8 +20,9 @@ from zipcontours.session import prepare, work_dir
 from zipcontours.sources.tables import Tables
 
 
-def new_build(spark: SparkSession, tables_dir: str, stage_dir: str | None = None, **kw) -> BoundaryBuild:
-    t = Tables(prepare(spark), tables_dir)
+def new_build(spark: SparkSession, tables_dir: str, stage_dir: str | None = None, previous: bool = False, **kw) -> BoundaryBuild:
+    """A build over the tables of ``tables_dir``, or over those of the ``previous`` edition there."""
+    t = Tables(prepare(spark), tables_dir, previous)
     return BoundaryBuild(spark, t.zones, t.addresses, t.directory, t.municipalities, t.region_crs,
                          stage_dir=stage_dir, **kw)
 

@@ -16,10 +16,17 @@ and counts as finished only once its commit marker exists; a rerun reads finishe
 and redoes the rest in fresh attempts, so a stopped build resumes without repeating or
 duplicating work and without deleting anything. Without one, stages are materialised in the
 session's checkpoint directory.
+
+A finished stage is found by what it was made from: the rows of the input columns it reads, its
+parameters, and the stages before it (``RECIPES``). A rerun with another input or parameter
+therefore redoes the stages that depend on it and no others, and going back finds the old ones.
+The commit markers hold these recipes in readable form; :meth:`BoundaryBuild.manifest` lists them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +46,8 @@ from zipcontours.operators.clusters import (
 from zipcontours.operators.dissolve import dissolve, zone_tier_boundaries
 from zipcontours.operators.merge import merge_layers, validate_codes
 from zipcontours.operators.spatial import DEFAULT_CELL_DEG, zone_shapes
-from zipcontours.session import adopt_checkpoint_dir, cut_lineage, prepare
-from zipcontours.sources.commits import committed_path, write_committed
+from zipcontours.session import cut_lineage, prepare, working_in
+from zipcontours.sources.commits import committed_notes, committed_path, write_committed
 from zipcontours.sources.delimited import write_wkt_csv
 from zipcontours.sources.geojson import write_geojson
 
@@ -48,6 +55,38 @@ STAGES = ["assigned", "zone_tier", "cluster_points", "clustered", "hulls", "boun
           "export_geojson"]
 
 
+#: Part of every recipe: to be raised when a stage is computed in a new way.
+RECIPE_VERSION = 1
+
+_POINTS = ["code_postal", "lon", "lat"]
+#: Per stage: the input columns it reads (None: all), the stages before it, and its parameters.
+RECIPES: dict[str, tuple[dict[str, list[str] | None], list[str], list[str]]] = {
+    "assigned": ({"zones": None, "directory": ["code_commune_insee", "code_postal"], "addresses": _POINTS}, [], []),
+    "zone_tier": ({}, ["assigned"], []),
+    "cluster_points": ({"addresses": [*_POINTS, "code_insee"], "municipalities": ["com", "reg"]}, ["assigned"], []),
+    "clustered": ({"region_crs": ["region_code", "srid"]}, ["cluster_points"], ["eps", "min_points", "normalize_region"]),
+    "hulls": ({}, ["clustered"], ["hull_ratio"]),
+    "boundaries": ({"directory": ["code_postal", "longitude", "latitude"]}, ["zone_tier", "hulls"], []),
+    "export_csv": ({}, ["boundaries"], ["csv_compression"]),
+    "export_geojson": ({}, ["boundaries"], ["geojson_compression"]),
+}
+
+
+def content_of(df: DataFrame, column_sets: list[list[str] | None]) -> list[str]:
+    """For each set of columns a text that two tables share when they hold the same rows of it, in any order.
+
+    Repeated rows count. One pass for all sets: counts, sums and exclusive ors of row hashes.
+    """
+    aggs = [F.count(F.lit(1))]
+    for columns in column_sets:
+        # Hashing skips NULL, so the row also tells which columns are NULL.
+        cols = [F.col(c) for c in sorted(columns or df.columns)]
+        h = F.xxhash64(*cols, F.concat(*[F.when(c.isNull(), "0").otherwise("1") for c in cols]))
+        aggs += [F.sum(h.cast("decimal(38,0)")), F.bit_xor(h)]
+    n, *sums = df.agg(*aggs).first()
+    return [f"{n} rows, {sums[2 * i]}, {sums[2 * i + 1]}" for i in range(len(column_sets))]
+
+
 class BuildStopped(Exception):
     """Raised when a build was asked to stop after a given stage."""
 
@@ -59,6 +98,7 @@ class BuildParams:
     hull_ratio: float = DEFAULT_HULL_RATIO
     cell_size: float = DEFAULT_CELL_DEG
     csv_compression: str | None = None
+    geojson_compression: str | None = None
     normalize_region: bool = True
 
 
@@ -79,24 +119,50 @@ class BoundaryBuild:
 
     def __post_init__(self):
         prepare(self.spark)
-        if self.stage_dir and not (self.spark.conf.get("spark.zipcontours.workDir", None) or adopt_checkpoint_dir(self.spark)):
-            # No shared work folder is set: intermediate tables go beside the stages.
-            self.spark.conf.set("spark.zipcontours.workDir", f"{self.stage_dir.rstrip('/')}/work")
         self._cache: dict[str, DataFrame] = {}
+        self._contents: dict[str, dict[str, str]] = {}
+        self._recipes: dict[str, str] = {}
 
     # ---- stage bookkeeping ----------------------------------------------------
 
     def _path(self, name: str) -> str:
         return f"{self.stage_dir.rstrip('/')}/{name}"
 
+    def _content(self, source: str, stage: str) -> str:
+        """What the columns of ``source`` that ``stage`` reads hold; all stages' columns are read in one pass."""
+        if source not in self._contents:
+            sets = {name: inputs[source] for name, (inputs, _, _) in RECIPES.items() if source in inputs}
+            self._contents[source] = dict(zip(sets, content_of(getattr(self, source), list(sets.values()))))
+        return self._contents[source][stage]
+
+    def _recipe(self, name: str) -> str:
+        if name not in self._recipes:
+            inputs, stages, params = RECIPES[name]
+            self._recipes[name] = json.dumps({
+                "stage": name, "version": RECIPE_VERSION, "inputs": {s: self._content(s, name) for s in inputs},
+                "stages": {s: self._key(s) for s in stages}, "parameters": {p: getattr(self.params, p) for p in params}})
+        return self._recipes[name]
+
+    def _key(self, name: str) -> str:
+        return hashlib.sha256(self._recipe(name).encode()).hexdigest()[:24]
+
+    def manifest(self) -> dict[str, list[dict]]:
+        """Per stage, every finished attempt in the stage folder: its ``path`` and what it was made from."""
+        return {name: [{"path": path, **json.loads(note)} for path, note in committed_notes(self.spark, self._path(name)).items()]
+                for name in STAGES} if self.stage_dir else {}
+
     def is_complete(self, name: str) -> bool:
-        if self.stage_dir is None:
-            return False
-        return committed_path(self.spark, self._path(name)) is not None
+        return self.output_path(name) is not None
 
     def output_path(self, name: str) -> str | None:
-        """Folder holding a finished stage's (or export's) files, or None."""
-        return None if self.stage_dir is None else committed_path(self.spark, self._path(name))
+        """Folder holding the files of a stage (or export) finished with these inputs and parameters, or None."""
+        return None if self.stage_dir is None else committed_path(self.spark, self._path(name), self._key(name))
+
+    def _commit(self, name: str, compute, writer=None) -> str:
+        with working_in(self._path("work")):
+            path = write_committed(compute(), self._path(name), self._key(name), writer=writer, note=self._recipe(name))
+        self.ran.append(name)
+        return path
 
     def _finish(self, name: str) -> None:
         if self.stop_after == name:
@@ -108,22 +174,15 @@ class BoundaryBuild:
         if self.stage_dir is None:
             df = cut_lineage(compute())
             self.ran.append(name)
-        elif self.is_complete(name):
-            df = self.spark.read.parquet(self.output_path(name))
         else:
-            path = write_committed(compute(), self._path(name))
-            self.ran.append(name)
-            df = self.spark.read.parquet(path)
+            df = self.spark.read.parquet(self.output_path(name) or self._commit(name, compute))
         self._cache[name] = df
         self._finish(name)
         return df
 
     def _export(self, name: str, write) -> None:
-        if self.stage_dir is None or self.is_complete(name):
-            self._finish(name)
-            return
-        write_committed(self._result, self._path(name), writer=write)
-        self.ran.append(name)
+        if self.stage_dir is not None and not self.is_complete(name):
+            self._commit(name, lambda: self._result, write)
         self._finish(name)
 
     # ---- stages ---------------------------------------------------------------
@@ -152,15 +211,8 @@ class BoundaryBuild:
 
     def boundaries(self) -> DataFrame:
         def run():
-            zone = (carve(self.zone_tier().select("code_postal", "geom"), self.hulls(), ["code_postal", "cid"])
-                    .withColumn("tier", F.lit("zone")))
-            cluster = (dissolve(self.hulls(), ["code_postal"], "geom", "geom")
-                       .withColumn("tier", F.lit("cluster")))
-            covered = zone.select("code_postal").union(cluster.select("code_postal"))
-            centroid = (centroid_geometry(centroid_fallback(self.directory, covered))
-                        .withColumn("tier", F.lit("centroid")))
             # Written before the check, which would compute everything once more; only valid codes are committed.
-            merged = cut_lineage(merge_layers([zone, cluster, centroid], ["code_postal", "tier", "geom"]))
+            merged = cut_lineage(tiers_merged(self.zone_tier(), self.hulls(), self.hulls(), self.directory))
             validate_codes(merged, "code_postal", max_length=5)
             return merged
         return self._stage("boundaries", run)
@@ -171,10 +223,22 @@ class BoundaryBuild:
         self._result = result
         self._export("export_csv", lambda df, p: write_wkt_csv(df, p, ["code_postal"], "geom",
                                                                compression=self.params.csv_compression))
-        self._export("export_geojson", lambda df, p: write_geojson(df, p, "geom", ["code_postal"]))
+        self._export("export_geojson", lambda df, p: write_geojson(df, p, "geom", ["code_postal"],
+                                                                 compression=self.params.geojson_compression))
         return result
 
 
+def tiers_merged(zone_tier: DataFrame, masks: DataFrame, hulls: DataFrame, directory: DataFrame) -> DataFrame:
+    """``code_postal``, ``tier`` and ``geom``: the zone tier without ``masks``, the union of each code's ``hulls``, and
+    centroids of the directory codes that neither has."""
+    zone = (carve(zone_tier.select("code_postal", "geom"), masks, ["code_postal", "cid"])
+            .withColumn("tier", F.lit("zone")))
+    cluster = dissolve(hulls, ["code_postal"], "geom", "geom").withColumn("tier", F.lit("cluster"))
+    covered = zone_tier.select("code_postal").union(hulls.select("code_postal"))
+    centroid = centroid_geometry(centroid_fallback(directory, covered)).withColumn("tier", F.lit("centroid"))
+    return merge_layers([zone, cluster, centroid], ["code_postal", "tier", "geom"])
+
+
 def result_view(result: DataFrame) -> DataFrame:
     """``code_postal``, ``tier``, WKT ``geom`` and the NULL / empty flags."""
     return result.select(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,14 +63,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_WORK_FOLDER: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
+
+@contextmanager
+def working_in(folder: str | None) -> Iterator[None]:
+    """Use ``folder`` for written tables inside the block, where the session names no work location."""
+    token = _WORK_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _WORK_FOLDER.reset(token)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written tables, under the shared work location.
 
     The location is ``spark.zipcontours.workDir`` when set, else the session's checkpoint
-    directory. A local session with neither gets its own temporary checkpoint directory; a
-    cluster session with neither is an error, since executors need a shared folder.
+    directory, else the folder given to :func:`working_in`. A local session with none gets its own
+    temporary checkpoint directory; a cluster session with none is an error, since executors need a
+    shared folder.
     """
-    base = spark.conf.get("spark.zipcontours.workDir", None) or adopt_checkpoint_dir(spark)
+    base = spark.conf.get("spark.zipcontours.workDir", None) or adopt_checkpoint_dir(spark) or _WORK_FOLDER.get()
     if base is None:
         if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise RuntimeError("set spark.checkpoint.dir (or spark.zipcontours.workDir) to a shared folder")

@@ -22,9 +22,17 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
+def _mark(spark: SparkSession, folder: str, name: str, note: str = "") -> None:
     jpath, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
-    fs.create(jpath, False).close()
+    if note:
+        # Written aside and renamed, so that a marker never holds half a note.
+        aside = spark._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{name}")
+        out = fs.create(aside, False)
+        out.write(bytearray(note.encode()))
+        out.close()
+        fs.rename(aside, jpath)
+    else:
+        fs.create(jpath, False).close()
 
 
 def committed(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -44,10 +52,12 @@ def committed(spark: SparkSession, folder: str) -> dict[str, str]:
     return picked
 
 
-def write_committed(df: DataFrame, folder: str, key: str = "table", fmt: str = "parquet", writer=None) -> str:
+def write_committed(df: DataFrame, folder: str, key: str = "table", fmt: str = "parquet", writer=None,
+                    note: str = "") -> str:
     """Write ``df`` as a new attempt under ``folder`` and commit it; returns the attempt path.
 
-    ``writer`` (a function of (df, path)) replaces the plain ``fmt`` write, e.g. for CSV options.
+    ``writer`` (a function of (df, path)) replaces the plain ``fmt`` write, e.g. for CSV options. The
+    commit marker holds ``note`` (see :func:`committed_notes`).
     """
     if "-" in key:
         raise ValueError("commit keys may not contain '-'")
@@ -57,10 +67,24 @@ def write_committed(df: DataFrame, folder: str, key: str = "table", fmt: str = "
         df.write.format(fmt).save(path)
     else:
         writer(df, path)
-    _mark(df.sparkSession, folder, f"{_MARKER}{key}-{attempt_id}")
+    _mark(df.sparkSession, folder, f"{_MARKER}{key}-{attempt_id}", note)
     return path
 
 
+def committed_notes(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Note per committed attempt folder."""
+    def note(path: str) -> str:
+        # Spark's readers skip files whose name begins like this.
+        jpath, fs = _fs(spark, f"{folder.rstrip('/')}/{_MARKER}{path.rpartition(_ATTEMPT)[2]}")
+        opened = fs.open(jpath)
+        try:
+            return spark._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8")
+        finally:
+            opened.close()
+
+    return {path: note(path) for path in committed(spark, folder).values()}
+
+
 def committed_path(spark: SparkSession, folder: str, key: str = "table") -> str | None:
     return committed(spark, folder).get(key)
 

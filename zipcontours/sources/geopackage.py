@@ -34,6 +34,8 @@ def gpkg_blob_to_wkb(blob: bytes | None) -> tuple[bytes | None, int | None]:
     if b[:2] != b"GP":
         raise ValueError("not a GeoPackage geometry blob")
     flags = b[3]
+    if flags & 0x10:
+        return None, None
     order = "<" if flags & 0x01 else ">"
     srid = struct.unpack(order + "i", b[4:8])[0]
     env = _ENVELOPE_BYTES.get((flags >> 1) & 0x07)
@@ -118,7 +120,7 @@ class GeoPackageDataSource(DataSource):
 def first_geopackages(folders: list[str]) -> list[str]:
     """The first ``.gpkg`` file (by name) in each folder; folders without one are skipped."""
     out = []
-    for f in folders:
+    for f in (f.removeprefix("file://").removeprefix("file:") for f in folders):
         if os.path.isfile(f) and f.endswith(".gpkg"):
             out.append(f)
             continue

@@ -47,6 +47,9 @@ SCHEMAS = {
     "postal_directory": DIRECTORY_SCHEMA,
     "municipalities": MUNICIPALITIES_SCHEMA,
     "region_projections": REGION_CRS_SCHEMA,
+    "previous_zones": ZONES_SCHEMA,
+    "previous_addresses": ADDRESSES_SCHEMA,
+    "previous_directory": DIRECTORY_SCHEMA,
 }
 
 # Metric system per overseas region code, used when no region table is given:
@@ -72,23 +75,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five inputs of a boundary build, read lazily from one folder."""
+    """The five inputs of a boundary build, read lazily from one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``previous`` the zones, addresses and directory are those of the edition before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, previous: bool = False):
         self.spark = spark
         self.folder = folder
+        self.previous = previous
 
     @property
     def zones(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "census_zones")
+        return read_table(self.spark, self.folder, "previous_zones" if self.previous else "census_zones")
 
     @property
     def addresses(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "addresses")
+        return read_table(self.spark, self.folder, "previous_addresses" if self.previous else "addresses")
 
     @property
     def directory(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "postal_directory")
+        return read_table(self.spark, self.folder, "previous_directory" if self.previous else "postal_directory")
 
     @property
     def municipalities(self) -> DataFrame:
