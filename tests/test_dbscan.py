@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -95,3 +96,15 @@ def test_points_without_finite_coordinates_are_noise(spark):
     out = run(spark, pts)
     assert out[("a", 9)] == (None, "noise") and out[("a", 10)] == (None, "noise")
     assert all(out[("a", i)] == (0, "core") for i in range(5))
+
+
+@pytest.mark.parametrize("gap, clusters", [(1999.9, 1), (2000.1, 2)])
+def test_dense_groups_at_the_edge_of_reach(spark, gap, clusters):
+    rng = np.random.default_rng(3)
+    left = np.stack([rng.uniform(-400, 0, 4000), rng.uniform(0, 400, 4000)], 1)
+    right = np.stack([rng.uniform(gap, gap + 400, 4000), rng.uniform(0, 400, 4000)], 1)
+    left[0], right[0] = (0, 200), (gap, 200)  # the only two that may be within reach
+    left[1:, 0] -= 5
+    right[1:, 0] += 5
+    pts = [("a", i, float(x), float(y)) for i, (x, y) in enumerate(np.concatenate([left, right]))]
+    assert len({cid for cid, _ in run(spark, pts).values()}) == clusters

@@ -60,3 +60,10 @@ def test_groups_stay_apart(spark):
     got = {(r.g, r.node): r.label for r in connected_components(nd, ed, ["g"]).collect()}
     assert got[("a", 1)] == got[("a", 2)]
     assert got[("b", 1)] != got[("b", 2)]
+
+
+def test_small_graphs_get_the_same_labels_in_one_task(spark):
+    nodes = spark.createDataFrame([(g, s, n) for g in "ab" for s in (1, 2) for n in range(30)], "g string, s int, node long")
+    edges = spark.createDataFrame([(g, s, n, (n * 7 + s) % 30) for g in "ab" for s in (1, 2) for n in range(0, 30, 3)], "g string, s int, src long, dst long")
+    rounds = sorted(connected_components(nodes, edges, ["g", "s"]).collect())
+    assert sorted(connected_components(nodes, edges, ["g", "s"], small=1000).collect()) == rounds

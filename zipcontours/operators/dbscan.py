@@ -17,7 +17,7 @@ No point self-join over a whole group and no group collected into one task:
   fine cell are within eps/2 of each other; two fine cells whose farthest points are within
   eps are certainly linked; cells that can never be within eps are never linked. Components
   of the certain links are found first; only cell pairs in the uncertain band that still lie
-  in different components are checked point by point.
+  in different components are checked, by ever smaller parts of the cells.
 * Borders. Non-core points test the core cells around them, by whole cell where the cell is
   certainly in reach and point by point only in the uncertain band.
 """
@@ -25,6 +25,7 @@ No point self-join over a whole group and no group collected into one task:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ from zipcontours.session import cut_lineage
 
 _MASK32 = 0xFFFFFFFF
 
+#: Links between cells that one task may join to components.
+SMALL_GRAPH = 200_000
+#: Two cells with no more pairs of points than this are compared point by point.
+FEW_PAIRS = 4096
+
 
 def _offsets(pred) -> list[tuple[int, int]]:
     return [(dx, dy) for dx in range(-4, 5) for dy in range(-4, 5) if pred(dx, dy)]
@@ -61,6 +67,42 @@ def _node(cx, cy):
     return F.shiftleft(cx.cast("long"), 32).bitwiseOR(cy.cast("long").bitwiseAND(F.lit(_MASK32)))
 
 
+def _linked_cells(pairs: DataFrame, core: DataFrame, g: list[str], side: float, eps2: float) -> DataFrame:
+    """Those of ``pairs`` of cells (``_fx``, ``_fy`` and ``_bx``, ``_by``) that hold two points within reach.
+
+    The boxes around the cells' points decide most pairs. Where they don't and there are many points, both cells are
+    cut in four and their parts compared: only parts along the edge of reach stay open, so the work grows with the
+    points and not with their pairs. Pairs of few points are compared one by one.
+    """
+    a, b = F.col("_a"), F.col("_b")
+    gap = (F.greatest(F.lit(0.0), a["x0"] - b["x1"], b["x0"] - a["x1"]) ** 2 + F.greatest(F.lit(0.0), a["y0"] - b["y1"], b["y0"] - a["y1"]) ** 2)
+    reach = (F.greatest(a["x1"] - b["x0"], b["x1"] - a["x0"]) ** 2 + F.greatest(a["y1"] - b["y0"], b["y1"] - a["y0"]) ** 2)
+    near = ((F.col("_x") - F.col("_x2")) ** 2 + (F.col("_y") - F.col("_y2")) ** 2) <= F.lit(eps2)
+    found = []
+    points = core.select(*g, "_fx", "_fy", "_x", "_y")
+    while True:
+        boxes = points.groupBy(*g, "_fx", "_fy").agg(F.struct(
+            F.min("_x").alias("x0"), F.max("_x").alias("x1"), F.min("_y").alias("y0"), F.max("_y").alias("y1"), F.count("*").alias("n")).alias("_a"))
+        others = boxes.withColumnsRenamed({"_fx": "_bx", "_fy": "_by", "_a": "_b"})
+        judged = cut_lineage(pairs.join(boxes, g + ["_fx", "_fy"]).join(others, g + ["_bx", "_by"]).where(gap <= eps2).select(
+            *pairs.columns, (reach <= eps2).alias("_sure"), (a["n"] * b["n"]).alias("_n")))
+        found.append(judged.where("_sure").select(*g, "_la", "_lb"))
+        few = judged.where(~F.col("_sure") & (F.col("_n") <= FEW_PAIRS))
+        second = points.withColumnsRenamed({"_fx": "_bx", "_fy": "_by", "_x": "_x2", "_y": "_y2"})
+        found.append(few.join(points, g + ["_fx", "_fy"]).join(second, g + ["_bx", "_by"]).where(near).select(*g, "_la", "_lb"))
+        many = judged.where(~F.col("_sure") & (F.col("_n") > FEW_PAIRS))
+        if many.isEmpty():
+            return reduce(DataFrame.union, found)
+        # Components already joined need no further look.
+        many = many.join(judged.where("_sure").select(*g, "_la", "_lb").distinct(), g + ["_la", "_lb"], "left_anti")
+        side /= 2
+        quarters = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (0, 1) for j in (0, 1)])
+        pairs = many.withColumn("_p", F.explode(quarters)).withColumn("_q", F.explode(quarters)).select(
+            *g, (2 * F.col("_fx") + F.col("_p.i")).alias("_fx"), (2 * F.col("_fy") + F.col("_p.j")).alias("_fy"),
+            (2 * F.col("_bx") + F.col("_q.i")).alias("_bx"), (2 * F.col("_by") + F.col("_q.j")).alias("_by"), "_la", "_lb")
+        points = points.select(*g, F.floor(F.col("_x") / side).cast("long").alias("_fx"), F.floor(F.col("_y") / side).cast("long").alias("_fy"), "_x", "_y")
+
+
 def cluster_dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str], x: str = "x", y: str = "y",
            eps: float = 2000.0, min_points: int = 5, number_within: list[str] | None = None) -> DataFrame:
     """Cluster ``points`` per ``group_cols``; returns the input columns plus ``cid`` and ``role``.
@@ -122,20 +164,17 @@ def cluster_dbscan(points: DataFrame, group_cols: list[str], key_cols: list[str]
                 .join(cell_ids, g + ["_bx", "_by"]))
 
     certain = cell_pairs(FINE_CERTAIN).select(*g, "src", "dst")
-    first = connected_components(cells.select(*g, "node"), certain, g)
+    first = connected_components(cells.select(*g, "node"), certain, g, small=SMALL_GRAPH)
 
     lab_a = first.select(*g, F.col("node").alias("src"), F.col("label").alias("_la"))
     lab_b = first.select(*g, F.col("node").alias("dst"), F.col("label").alias("_lb"))
     open_pairs = (cell_pairs(FINE_UNCERTAIN).join(lab_a, g + ["src"]).join(lab_b, g + ["dst"])
                   .where(F.col("_la") != F.col("_lb"))
                   .select(*g, "_fx", "_fy", "_bx", "_by", "_la", "_lb"))
-    side_a = core.select(*g, "_fx", "_fy", "_x", "_y")
-    side_b = core.select(*g, F.col("_fx").alias("_bx"), F.col("_fy").alias("_by"),
-                         F.col("_x").alias("_x2"), F.col("_y").alias("_y2"))
-    linked = (open_pairs.join(side_a, g + ["_fx", "_fy"]).join(side_b, g + ["_bx", "_by"]).where(near)
-              .select(*g, F.col("_la").alias("src"), F.col("_lb").alias("dst")).distinct())
+    linked = _linked_cells(open_pairs, core, g, fine, eps2).select(
+        *g, F.col("_la").alias("src"), F.col("_lb").alias("dst")).distinct()
     comp_nodes = first.select(*g, F.col("label").alias("node")).distinct()
-    second = connected_components(comp_nodes, linked, g)
+    second = connected_components(comp_nodes, linked, g, small=SMALL_GRAPH)
     cell_label = (first.join(second.select(*g, F.col("node").alias("label"), F.col("label").alias("_final")),
                              g + ["label"])
                   .select(*g, "node", F.col("_final").alias("_comp")))
