@@ -43,10 +43,10 @@ def test_word_by_word_encoding_equals_the_tokenizer(name):
     with open(tokenizer_path(name), encoding="utf-8") as f:
         encoder = Encoder(f.read())
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     rng = random.Random(3)
     letters = "ab ZéÉ\n\t  ,.'s!9٣\x1c\x85\u00a0\u3000ß漢ΣςİI<|>≠ÿ×"
-    for text in [t or "" for t in ODD] + ["".join(rng.choices(letters, k=rng.randint(0, 20))) for _ in range(3000)]:
+    for text in [t or "" for t in ODD] + ["".join(rng.choices(letters, k=rng.randint(0, 20))) for _ in range(3000)] + [
+            f"ab {t} c{t}" for t in encoder.special]:
         assert np.frombuffer(encoder(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 

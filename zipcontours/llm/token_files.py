@@ -12,14 +12,14 @@ doc_id and n_tokens (arrays), codebook, control and data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipcontours.llm.tokens import token_ids
+from zipcontours.llm.tokens import text_encoder
 
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 20
@@ -58,7 +58,7 @@ def decode_block(codebook: bytes, control: bytes, data: bytes, n: int) -> np.nda
     return np.frombuffer(codebook, "<u4")[codes]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], encoded: Callable[[str | None], bytes]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_id", pa.list_(pa.int64())),
                         ("n_tokens", pa.list_(pa.int64())), ("codebook", pa.binary()), ("control", pa.binary()),
                         ("data", pa.binary())])
@@ -69,8 +69,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
     for batch in batches:
-        for s, doc, ids in zip(*(batch.column(c) for c in ("shard", "doc_id", "ids")), strict=True):
-            shard, ids = s.as_py(), ids.as_py()
+        for s, doc, text in zip(*(batch.column(c) for c in ("shard", "doc_id", "text")), strict=True):
+            shard, ids = s.as_py(), encoded(text.as_py())
             docs.append(doc.as_py())
             lengths.append(len(ids) // 4)
             texts.append(ids)
@@ -86,10 +86,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     """Encode every whole text of ``docs`` (``doc_id``, ``text``; NULL: empty) and write the ids, each
     document's followed by ``end_id``, in ascending order of ``doc_id`` to files in ``path``."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Texts are sorted, not ids: dealing rows out by range reads its input twice.
+    encoded = text_encoder(tokenizer, end_id)
+    # Texts are sorted, not ids: dealing rows out by range reads its input twice. One process encodes and writes.
     (docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .select(F.spark_partition_id().alias("shard"), "doc_id", token_ids(F.col("text"), tokenizer, end_id).alias("ids"))
-     .mapInArrow(_blocks, BLOCKS).write.option("compression", "uncompressed").parquet(path))
+     .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
+     .mapInArrow(lambda batches: _blocks(batches, encoded), BLOCKS).write.option("compression", "uncompressed").parquet(path))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -55,7 +56,7 @@ class Encoder:
 
     Words may be encoded alone if the tokenizer never joins characters across white space. That
     is tried on a probe text when the encoder is made; if it fails, texts are encoded whole.
-    Special tokens written out in a text are ordinary text.
+    Texts in which a special token is written out are encoded whole, as the tokenizer gives it its own id.
     """
 
     PROBE = ["Probing", "thedeaor", "x", "Zu", "WORDS", "éêlÀ"]
@@ -64,7 +65,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         p = self.PROBE
         whole = self._encode(" ".join(p))
@@ -91,7 +92,7 @@ class Encoder:
         return self._encode(word)
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.special):
             return self._encode(text)
         if self.caseless and text.isascii():
             text = text.lower()
@@ -107,8 +108,8 @@ def _encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
-    """The ids of each whole text (NULL: empty), followed by ``end_id`` if given, as binary.
+def text_encoder(tokenizer: str, end_id: int | None = None) -> Callable[[str | None], bytes]:
+    """A function from a whole text (None: empty) to its ids, followed by ``end_id`` if given.
 
     ``tokenizer`` is the path of a tokenizer file in JSON. It is read once, here, and sent to the
     executors with the function, so they need no copy of the file.
@@ -116,10 +117,15 @@ def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column
     with open(tokenizer, encoding="utf-8") as f:
         spec = f.read()
     end = b"" if end_id is None else array("I", [end_id]).tobytes()
+    return lambda text: _encoder(spec)(text or "") + end
+
+
+def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
+    """The ids of each whole text by :func:`text_encoder`, as binary."""
+    encoded = text_encoder(tokenizer, end_id)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(spec)
-        return pa.array((encoder(t.as_py() or "") + end for t in texts), pa.binary())
+        return pa.array((encoded(t.as_py()) for t in texts), pa.binary())
 
     return encode(text)
