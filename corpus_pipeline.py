@@ -20,15 +20,20 @@ from zipcontours.session import cut_lineage
 
 
 def _carried(docs: DataFrame, *columns: str) -> DataFrame:
-    """Only ``columns``, and each whole row as ``document``, which no computed column can replace."""
-    return docs.select(*columns, F.struct(*docs.columns).alias("document"))
+    """``text``, further ``columns``, and all but the text as ``document``, which no computed column can replace."""
+    return docs.select("text", *columns, F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from carried rows."""
+    return rows.select(*[F.col(c if c == "text" else f"document.`{c}`") for c in docs.columns])
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    judged = apply_quality_rules(_carried(docs, "doc_id", "lang", "text"), labels, keep=["document"])
-    return judged.where("kept").select("document.*")
+    judged = apply_quality_rules(_carried(docs, "doc_id", "lang"), labels, keep=["text", "document"])
+    return _restored(judged.where("kept"), docs)
 
 
 def pass_quality_score(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def pass_quality_score(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     It learns from the labelled documents of the whole table, since earlier stages leave few bad ones.
     """
     model = learn_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_scored(_carried(docs, "text"), model).where("predicted = 1").select("document.*")
+    return _restored(quality_scored(_carried(docs), model).where("predicted = 1"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,8 +58,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that benchmark items don't cover to a relevant part."""
-    found = benchmark_hits(_carried(docs, "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.where(~contaminated(F.col("n_words"), words_hit(F.col("hits")))).select("document.*")
+    found = benchmark_hits(_carried(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return _restored(found.where(~contaminated(F.col("n_words"), words_hit(F.col("hits")))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
