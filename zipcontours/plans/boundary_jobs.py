@@ -14,9 +14,10 @@ from zipcontours.operators.assign import assign_postal_codes
 from zipcontours.operators.carve import centroid_fallback
 from zipcontours.operators.clusters import distinct_cluster_points
 from zipcontours.operators.dissolve import zone_tier_boundaries
+from zipcontours.operators.fill import spread_codes
 from zipcontours.operators.spatial import zone_shapes
 from zipcontours.plans.build import STAGES, BoundaryBuild, BuildStopped, result_view
-from zipcontours.session import prepare, work_dir
+from zipcontours.session import cut_lineage, prepare, work_dir
 from zipcontours.sources.tables import Tables
 
 
@@ -119,3 +120,12 @@ def carve_zone_tier(spark: SparkSession, tables_dir: str, masks: DataFrame,
     carved = carve(build.zone_tier().select("code_postal", "geom"), masks, mask_keys or ["code_postal", "cid"])
     return carved.select("code_postal", st_area("geom").alias("area_deg2"), st_isempty("geom").alias("is_empty"),
                          st_astext("geom").alias("geom"))
+
+
+def fill_uncoded_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A postal code for each zone that rule and vote left without one, spread from its neighbours."""
+    t = Tables(prepare(spark), tables_dir)
+    assigned = assign_postal_codes(t.zones.dropDuplicates(["code_iris"]), t.directory, t.addresses)
+    zones = cut_lineage(zone_shapes(assigned).select("code_iris", "code_insee", "code_postal", "shape", "bbox"))
+    return spread_codes(zones).join(zones.select("code_iris", "code_insee"), "code_iris").select(
+        "code_iris", "code_insee", "code_postal", "round", "border_deg")
