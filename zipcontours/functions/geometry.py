@@ -338,6 +338,21 @@ def st_unproject(x, y, srid) -> Column:
     return F.call_function("st_unproject", _dbl(x), _dbl(y), _lit_or_col(srid).cast("int"))
 
 
+def st_ring_vertices(c) -> Column:
+    """array<struct<x, y, x0, y0, x1, y1>>: every vertex of all rings with its two neighbours, the lower one first."""
+    return _call("st_ring_vertices", c)
+
+
+def st_simplify_shared(c, fixed, tolerance: float) -> Column:
+    """Polygons with fewer vertices, none of the old ones farther than ``tolerance`` from the new outline.
+
+    ``fixed`` (array<struct<x, y>>) lists vertices to keep. Between them, equal stretches of two geometries come out
+    equal. NULL when a ring would collapse.
+    """
+    return F.call_function("st_simplify_shared", c if isinstance(c, Column) else F.col(c),
+                           fixed if isinstance(fixed, Column) else F.col(fixed), F.lit(float(tolerance)))
+
+
 def st_union_agg(c) -> Column:
     """Aggregate union with map-side partial unions."""
     return _call("st_union_agg", c)
