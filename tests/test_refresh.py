@@ -19,20 +19,20 @@ def with_rows(spark, df, name, rows):
     return df.unionByName(spark.createDataFrame(rows, SCHEMAS[name]))
 
 
-def changed_build(spark, folder, change):
+def changed_build(spark, folder, changes):
     build = new_build(spark, folder)
-    if change == "new zone":
+    if "new zone" in changes:
         build.zones = with_rows(spark, build.zones, "census_zones", [(square(2.02, 45.0), "01003", "Loin", "0000", "010030000", "Loin")])
-    elif change == "votes":  # one zone now has most of its addresses in another code
+    if "votes" in changes:  # one zone now has most of its addresses in another code
         build.addresses = with_rows(spark, build.addresses, "addresses", [address("01201", "01002", 2.016, 45.006, 300 + i) for i in range(5)])
-    elif change == "cluster gone":
+    if "cluster gone" in changes:
         build.addresses = build.addresses.where("code_postal != '01999' or lon > 2.004")
-    elif change == "directory":
+    if "directory" in changes:
         build.directory = build.directory.where("code_postal not in ('01100', '01400')")
     return build
 
 
-@pytest.mark.parametrize("change", ["new zone", "votes", "cluster gone", "directory"])
+@pytest.mark.parametrize("change", ["new zone, directory", "votes, cluster gone"])
 def test_refresh_equals_a_full_build(spark, scratch, change):
     small_tables(spark, scratch)
     store = BoundaryStore(spark, f"{scratch}/store")
