@@ -117,7 +117,14 @@ def text_encoder(tokenizer: str, end_id: int | None = None) -> Callable[[str | N
     with open(tokenizer, encoding="utf-8") as f:
         spec = f.read()
     end = b"" if end_id is None else array("I", [end_id]).tobytes()
-    return lambda text: _encoder(spec)(text or "") + end
+    found: list[Encoder] = []
+
+    def encoded(text: str | None) -> bytes:
+        if not found:  # once a task: finding it compares whole specifications
+            found.append(_encoder(spec))
+        return found[0](text or "") + end
+
+    return encoded
 
 
 def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
