@@ -254,18 +254,44 @@ def test_a_text_without_telling_words_holds_too_little_of_every_notice():
         assert len(held) < licences.MIN_WORDING * len(pairs), notice
 
 
-def test_spellings_add_up_all_segmentations():
-    scores = {lattice_lm.STOP: -1.0, " a": -1.0, " ab": -2.0, "a": -1.5, "b": -1.0, "ab": -2.0} | {f"<{b:02X}>": -9.0 for b in range(256)}
-    lattice = lattice_lm.Lattice(scores)
+def test_spellings_and_expected_pieces_equal_all_segmentations():
+    pieces = {" ": -3.0, " a": -1.0, " ab": -2.0, "a": -1.5, "b": -1.0, "ab": -2.0, "bab": -2.5}
+    lattice = lattice_lm.Lattice(list(pieces), np.array([-5.0] * 256 + [-1.0, *pieces.values()]))
+    weights = dict(zip(pieces, lattice.weights[lattice_lm.PIECES:], strict=True))
 
     def every(text):
+        """All ways to cut a text: probability and pieces (bytes for characters without one)."""
         if not text:
-            return 1.0
-        return sum(math.exp(w) * every(text[n:]) for n in range(1, len(text) + 1) if (w := lattice.steps.get(text[:n])))
-
-    for word in ("a", "ab", "abab", "baab"):
-        assert lattice.spelling(word) == pytest.approx(math.log(every(" " + word)) + lattice.scores[lattice_lm.STOP])
-    assert lattice.spelling("漢" * 400) < -1000
+            yield math.exp(lattice.weights[lattice_lm.STOP]), []
+        for n in range(1, len(text) + 1):
+            part = text[:n]
+            if part in weights or n == 1:
+                p = weights[part] if part in weights else sum(lattice.weights[b] for b in part.encode())
+                for q, rest in every(text[n:]):
+                    yield math.exp(p) * q, [*([part] if part in weights else part.encode()), *rest]
+
+    words, counts = ["a", "ab", "abab", "baab", "b漢a漢", "é"], np.array([1.0, 2, 3, 4, 5, 6])
+    want = np.zeros(len(lattice.weights))
+    for word, count, got in zip(words, counts, lattice.spell(words), strict=True):
+        ways = list(every(" " + word))
+        total = sum(p for p, _ in ways)
+        assert got == pytest.approx(math.log(total))
+        want[lattice_lm.STOP] += count
+        for p, parts in ways:
+            for part in parts:
+                want[part if isinstance(part, int) else lattice_lm.PIECES + list(pieces).index(part)] += count * p / total
+    assert lattice.spell(words, counts) == pytest.approx(want)
+    assert lattice.spell(["漢" * 400, "a"])[0] < -1000 and len(lattice.spell([])) == 0
+
+
+def test_fitting_makes_the_learned_words_likelier(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    words = [("the", 50), ("house", 9), ("houses", 3), ("zyqx", 1), ("漢字", 2)]
+    table = spark.createDataFrame(words, "word string, count long")
+    counts = np.array([n for _, n in words])
+    totals = [(lattice_lm.fit_lattice(table, *lattice_lm.vocabulary(path), rounds=n).spell([w for w, _ in words]) * counts).sum()
+              for n in range(4)]
+    assert totals == sorted(totals)
 
 
 def test_text_scores_do_not_depend_on_the_frequent_words(docs):
