@@ -358,6 +358,12 @@ def test_copies_of_a_benchmark_item_are_collected_once(spark, monkeypatch):
     assert sorted(collected) == [("1", "a b c"), ("2", "d e f")]
 
 
+def test_repeated_words_of_an_item_make_one_window():
+    windows = decontaminate.Windows([("1", "a " * 1000), ("2", "a b " * 1000)], 13, {})
+    assert sum(len(parts) for lengths in windows.by_word.values() for parts in lengths.values()) == 3
+    assert windows.hits([b"x", *[b"a"] * 50_000, b"b", *[b"a", b"b"] * 6, b"a"]) == [(1, 50_001, "1"), (50_000, 50_015, "2")]
+
+
 def test_token_totals_for_every_limit(spark):
     lengths = [0, 0, 3, 7, 7, 1500, 5000]
     table = spark.createDataFrame([(n,) for n in lengths], "n int")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,16 +38,19 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """The windows of some items, by their rarest word."""
+    """The windows of some items, by their rarest word, its place and the window's length.
+
+    Equal windows are kept once, so a word that an item repeats many times costs no more than a rare one.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int, seen_in: dict[bytes, int]):
-        self.by_word: dict[bytes, list[tuple[int, list[bytes], str]]] = defaultdict(list)
+        self.by_word: dict[bytes, dict[tuple[int, int], dict[tuple[bytes, ...], list[str]]]] = {}
         for item, text in dict.fromkeys(items):
             words = words_of(text)
-            for i in range(max(1, len(words) - window + 1) if words else 0):
-                part = words[i : i + window]
+            parts = (tuple(words[i : i + window]) for i in range(max(1, len(words) - window + 1) if words else 0))
+            for part in dict.fromkeys(parts):
                 at = min(range(len(part)), key=lambda k: (seen_in.get(part[k], 0), part[k]))
-                self.by_word[part[at]].append((at, part, item))
+                self.by_word.setdefault(part[at], {}).setdefault((at, len(part)), {}).setdefault(part, []).append(item)
         self.anchors = frozenset(self.by_word)
 
     def hits(self, words: list[bytes]) -> list[tuple[int, int, str]]:
@@ -55,10 +59,15 @@ class Windows:
             return []
         found: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for place in (i for i, w in enumerate(words) if w in self.anchors):
-            for at, part, item in self.by_word[words[place]]:
-                start, end = place - at, place - at + len(part)
-                if start >= 0 and end <= len(words) and words[start:end] == part:
-                    found[item].append((start, end))
+            for (at, length), parts in self.by_word[words[place]].items():
+                start, end = place - at, place - at + length
+                if start >= 0 and end <= len(words):
+                    for item in parts.get(tuple(words[start:end]), ()):
+                        spans = found[item]
+                        if spans and start <= spans[-1][1] and end >= spans[-1][0]:
+                            spans[-1] = min(start, spans[-1][0]), max(end, spans[-1][1])
+                        else:
+                            spans.append((start, end))
         return [(a, b, item) for item, spans in found.items() for a, b in _merged(spans)]
 
 
@@ -107,24 +116,28 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, block_wo
     """``docs`` with ``n_words`` and ``hits``, the stretches (``start``, ``end``, ``item``) of the document,
     in words, that occurrences of an item's windows cover.
 
-    ``items`` has ``item_id`` and ``text``; items without words or id are left out. Columns of ``docs``
-    with the names of the results are replaced.
+    ``items`` has ``item_id`` and ``text``; items without words or id are left out, and repeated items
+    count once. Columns of ``docs`` with the names of the results are replaced.
     """
     docs = docs.drop("n_words", "hits")
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     items = cut_lineage(items.distinct())  # copies of one item would all fall into one block
     size = items.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
     blocks = max(1, math.ceil(size / 4 / block_words))  # words are rarely shorter than three letters and a space
-    rows = docs.withColumns({"n_words": F.lit(None).cast("bigint"), "hits": F.array().cast(
-        "array<struct<start: bigint, end: bigint, item: string>>")})
-    for i in range(blocks):
+
+    def found(i: int) -> Column:
         given = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i).collect()]
         seen_in = _documents_with(docs, frozenset(w for _, text in given for w in words_of(text)))
-        rows = (rows.withColumn("_found", _find(F.col("text"), Windows(given, window, seen_in)))
-                .withColumns({"n_words": F.col("_found.n_words"), "hits": F.concat("hits", "_found.hits")}).drop("_found"))
-        if i + 1 < blocks:
-            rows = cut_lineage(rows)
-    return rows
+        return _find(F.col("text"), Windows(given, window, seen_in))
+
+    if blocks == 1:
+        return docs.withColumn("_found", found(0)).select("*", "_found.*").drop("_found")
+    docs = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    parts = [cut_lineage(docs.select("_row", found(i).alias("_found")).select("_row", "_found.*")
+                         .where(F.lit(i == 0) | (F.size("hits") > 0))) for i in range(blocks)]
+    merged = reduce(DataFrame.unionAll, parts).groupBy("_row").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
+    return docs.join(merged, "_row").drop("_row")
 
 
 def words_hit(hits: Column) -> Column:
