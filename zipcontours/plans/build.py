@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +123,19 @@ class BoundaryBuild:
         self._contents: dict[str, dict[str, str]] = {}
         self._recipes: dict[str, str] = {}
 
+    def with_params(self, **changes) -> BoundaryBuild:
+        """This build with other parameters. Stages that do not depend on them are shared, if they have run."""
+        other = replace(self, params=replace(self.params, **changes), ran=[])
+        changed = {p for p, value in changes.items() if value != getattr(self.params, p)}
+        redone: set[str] = set()
+        for name in STAGES:
+            _, stages, params = RECIPES[name]
+            if changed.intersection(params) or redone.intersection(stages):
+                redone.add(name)
+        other._cache = {name: df for name, df in self._cache.items() if name not in redone}
+        other._contents = self._contents
+        return other
+
     # ---- stage bookkeeping ----------------------------------------------------
 
     def _path(self, name: str) -> str:

@@ -6,13 +6,14 @@ Each is a function of (spark, tables_dir); the folder also holds the edition bef
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipcontours.functions.geometry import st_area, st_isempty
+from zipcontours.functions.geometry import st_area, st_isempty, st_polygonal
+from zipcontours.operators.spatial import spatial_join_contains
 from zipcontours.plans.boundary_jobs import new_build
 from zipcontours.plans.refresh import BoundaryStore
-from zipcontours.session import work_dir
+from zipcontours.session import cut_lineage, work_dir
 
 #: Areas that differ by no more than this share of the earlier one count as equal.
 AREA_TOLERANCE = 0.01
@@ -49,3 +50,34 @@ def compare_boundaries(old: DataFrame, new: DataFrame, area_tolerance: float = A
 def postal_code_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the current tables change in the boundaries of the edition before."""
     return compare_boundaries(new_build(spark, tables_dir, previous=True).boundaries(), new_build(spark, tables_dir).boundaries())
+
+
+def code_successors(old: DataFrame, new: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """What became of each postal code of the ``old`` addresses, with shares.
+
+    An old address takes the most frequent code that the ``new`` addresses give its ``id`` (the lowest of equal ones).
+    Without one it takes the code whose boundary (``code_postal``, ``geom``) holds it strictly inside, the lowest if
+    several do, else NULL. Returns ``old_code``, ``new_code``, ``n_addresses``, ``n_by_position`` and ``share`` of the
+    old code's addresses. Old addresses without a code are left out.
+    """
+    votes = new.where("code_postal is not null").groupBy("id", "code_postal").agg((-F.count(F.lit(1))).alias("_n"))
+    by_id = votes.groupBy("id").agg(F.min(F.struct("_n", "code_postal")).getField("code_postal").alias("new_code"))
+    rows = cut_lineage(old.where("code_postal is not null").groupBy("id", F.col("code_postal").alias("old_code"), "lon", "lat")
+                       .agg(F.count(F.lit(1)).alias("n")).join(by_id, "id", "left"))
+    unknown = F.col("new_code").isNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    places = rows.where(unknown).groupBy("old_code", "lon", "lat").agg(F.sum("n").alias("n"))
+    shapes = boundaries.select(F.col("code_postal").alias("new_code"), st_polygonal("geom").alias("shape")).where("shape is not null")
+    found = (spatial_join_contains(shapes, places.select("lon", "lat").distinct(), "new_code", cell_size=0.05)
+             .groupBy("lon", "lat").agg(F.min("new_code").alias("new_code")))
+    placed = places.join(found, ["lon", "lat"], "left").select("old_code", "new_code", "n", F.col("new_code").isNotNull().alias("placed"))
+    pairs = (rows.where(~unknown).select("old_code", "new_code", "n", F.lit(False).alias("placed")).unionByName(placed)
+             .groupBy("old_code", "new_code").agg(F.sum("n").alias("n_addresses"),
+                                                  F.sum(F.when(F.col("placed"), F.col("n")).otherwise(0)).alias("n_by_position")))
+    return pairs.withColumn("share", F.col("n_addresses") / F.sum("n_addresses").over(Window.partitionBy("old_code")))
+
+
+def postal_code_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion table from the postal codes of the edition before to the current ones."""
+    build = new_build(spark, tables_dir)
+    before = new_build(spark, tables_dir, previous=True)
+    return code_successors(before.addresses, build.addresses, build.boundaries())
