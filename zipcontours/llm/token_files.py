@@ -24,6 +24,9 @@ from zipcontours.llm.tokens import text_encoder
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 20
 
+#: Ids below this are ranked by a table of counts.
+VOCABULARY_IDS = 1 << 20
+
 BLOCKS = ("shard int, start bigint, doc_id array<bigint>, n_tokens array<bigint>, codebook binary, control binary, "
           "data binary")
 
@@ -33,9 +36,12 @@ CODE_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Codebook, control bytes and code bytes of an array of unsigned 32-bit ids."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
+    if ids.max(initial=0) < VOCABULARY_IDS:  # counting ids is much faster than sorting them
+        counts, place = np.bincount(ids), ids
+    else:
+        codebook, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.empty(len(counts), "<u4")
     rank[order] = np.arange(len(order), dtype="<u4")
     codes = rank[place]
     length = 1 + (codes > 0xFF) + (codes > 0xFFFF) + (codes > 0xFFFFFF)
@@ -43,7 +49,7 @@ def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     two_bits = np.zeros(-(-len(codes) // 4) * 4, np.uint8)
     two_bits[: len(codes)] = length - 1
     control = (two_bits.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return (order if place is ids else codebook[order]).astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_block(codebook: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:

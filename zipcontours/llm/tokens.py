@@ -11,6 +11,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +30,7 @@ LETTERS_FIRST = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)?", re.
 #: Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - PRINTABLE))}
+BYTE_SPACE = chr(BYTE_CHARS[0x20])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -67,6 +69,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.plain = not self.normalizer or self.normalizer.normalize_str(ascii_lowercase) == ascii_lowercase
         p = self.PROBE
         whole = self._encode(" ".join(p))
         bare = whole == b"".join(map(self._encode, p))
@@ -82,8 +85,11 @@ class Encoder:
 
     def _letters(self, word: str) -> bytes:
         """Ids of Latin letters, perhaps after a space: one word to the model, whatever follows."""
-        text = self.normalizer.normalize_str(word) if self.normalizer else word
-        symbols = text.encode().decode("latin-1").translate(BYTE_CHARS)
+        if self.plain and word.isascii() and word.islower():  # most words: normalising them changes nothing
+            symbols = word.replace(" ", BYTE_SPACE)
+        else:
+            text = self.normalizer.normalize_str(word) if self.normalizer else word
+            symbols = text.encode().decode("latin-1").translate(BYTE_CHARS)
         return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     def _word(self, word: str) -> bytes:
