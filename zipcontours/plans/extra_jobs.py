@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zipcontours.operators import assign as A
 from zipcontours.operators.impute import fit_code_votes, predict_codes
 from zipcontours.operators.quality import address_reasons, directory_reasons, quarantine
+from zipcontours.operators.surroundings import surrounding_codes
 from zipcontours.plans.boundary_jobs import new_build
 from zipcontours.session import prepare, work_dir
 from zipcontours.sources.tables import Tables
@@ -76,3 +77,8 @@ def impute_missing_postal_codes(spark: SparkSession, tables_dir: str) -> DataFra
     training = a.where(F.col("code_postal").isNotNull()).select("code_insee", "lon", "lat", "code_postal")
     targets = a.where(F.col("code_postal").isNull()).select("id", "code_insee", "lon", "lat")
     return predict_codes(targets, fit_code_votes(training)).select("id", "code_insee", "predicted", "confidence")
+
+
+def smooth_address_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address positions with the postal code that prevails around them, to find those that stray from it."""
+    return surrounding_codes(_tables(spark, tables_dir).addresses)

@@ -26,6 +26,7 @@ from zipcontours.operators.carve import overlapping_pairs
 from zipcontours.operators.dissolve import dissolve
 from zipcontours.operators.graph import connected_components
 from zipcontours.operators.spatial import distinct_zone_shapes, spatial_join_contains
+from zipcontours.operators.territories import join_small_areas
 from zipcontours.plans.boundary_jobs import new_build
 from zipcontours.session import cut_lineage, prepare
 from zipcontours.sources.tables import ADDRESSES_SCHEMA, Tables
@@ -187,6 +188,17 @@ def postal_code_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("shared_deg") > 0).select("code_a", "code_b", "shared_deg"))
 
 
+def prospecting_territories(spark: SparkSession, tables_dir: str, least: int = 2000) -> DataFrame:
+    """Neighbouring postal codes joined to territories with at least ``least`` addresses inside their zones."""
+    t = _tables(spark, tables_dir)
+    zones = t.zones.dropDuplicates(["code_iris"])
+    assigned = A.assign_postal_codes(zones, t.directory, t.addresses).where("code_postal is not null")
+    inside = A.zone_code_tallies(zones, t.addresses).groupBy("code_iris").agg(F.sum("n").alias("n"))
+    codes = (assigned.select("code_iris", "code_postal").join(inside, "code_iris", "left")
+             .groupBy("code_postal").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_addresses")))
+    return join_small_areas(codes, postal_code_adjacency(spark, tables_dir), least)
+
+
 def zone_code_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes whose zones form several disconnected pieces (zones touching are connected)."""
     assigned = new_build(spark, tables_dir).assigned()
