@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zipcontours.llm import (
-    decontaminate, lattice_lm, licences, packing, pairwise_quality, quality_rules, simhash, token_counts, token_files, url_rules,
+    decontaminate, lattice_lm, licences, packing, pairwise_quality, quality_rules, sampling, simhash, token_counts, token_files, url_rules,
 )
 from zipcontours.llm.tokens import Encoder, tokenizer_path
 
@@ -375,3 +375,11 @@ def test_token_totals_for_every_limit(spark):
         assert r["tokens_within"] == sum(n for n in lengths if n <= limit)
         assert r["tokens_truncated"] == sum(min(n, limit) for n in lengths) and r["tokens_total"] == sum(lengths)
     assert token_counts.length_histogram(empty(table), F.col("n")).count() == 0
+
+
+def test_samples_are_the_rows_with_the_lowest_hashes(spark):
+    table = spark.range(20_000).withColumnRenamed("id", "doc_id").repartition(7)
+    for at_most in (100, 30_000):
+        want = [r[0] for r in table.orderBy(F.xxhash64("doc_id")).limit(at_most).collect()]
+        assert [r[0] for r in sampling.lowest_hashes(table, 20_000, at_most).collect()] == want
+    assert sampling.lowest_hashes(empty(table), 0, 10).count() == 0

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zipcontours.llm.sampling import lowest_hashes
 from zipcontours.session import cut_lineage
 
 #: Usual wordings of licence notices, by SPDX identifier.
@@ -180,7 +181,7 @@ def learn_licences(docs: DataFrame, max_sample_docs: int = MAX_SAMPLE_DOCS) -> L
     known += [(labels[UNKNOWN], text) for text in OTHERS]
     notices = spark.createDataFrame(known, "label double, text string").select("label", _words(F.col("text")).alias("words"))
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample_docs)
+    sample = lowest_hashes(docs.select("doc_id", "text"), docs.count(), max_sample_docs)
     every = F.array(*[_notice_pairs(t) for texts in NOTICES.values() for t in texts])
     paired = cut_lineage(paragraphs(sample).withColumn("_own", _pairs(F.col("words"))))
     part = F.coalesce(F.array_max(F.transform(every, lambda n: F.size(F.array_intersect(n, F.col("_own"))))) / F.size("_own"), F.lit(0.0))

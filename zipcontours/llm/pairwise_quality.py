@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zipcontours.llm.sampling import lowest_hashes
+
 #: Labelled documents of either class that a fit uses at most, and preference pairs drawn from them.
 MAX_SAMPLE = 10_000
 MAX_PAIRS = 200_000
@@ -120,8 +122,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMP
     """Fit on at most ``max_sample`` good and as many bad documents of ``labels`` (``doc_id``,
     ``quality``), taken by a hash of their id. Only their features leave the executors."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    order = F.xxhash64("doc_id")
-    sample = [known.where(F.col("_quality") == q).orderBy(order, "doc_id").limit(max_sample) for q in (0, 1)]
+    sizes = dict(known.groupBy("_quality").count().collect())
+    sample = [lowest_hashes(known.where(F.col("_quality") == q), sizes.get(q, 0), max_sample) for q in (0, 1)]
     # At most 2 x max_sample ids: small enough to send to every executor.
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
             .select("_quality", features(F.col("text")).alias("x")).collect())
