@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from zipcontours.operators.surroundings import surrounding_codes
+from zipcontours.operators.surroundings import address_positions, place_in_blocks, rows_in_reach, surrounding_codes
 from zipcontours.operators.territories import join_small_areas
 
 
@@ -47,6 +47,24 @@ def test_surrounding_codes_equal_a_plain_version(spark):
     assert surrounding_codes(table.limit(0)).count() == 0
 
 
+def test_crowded_places_do_not_multiply_the_work(spark):
+    """Twelve thousand positions within 30 m, some strays around them, and odd rows: few rows meet, and all count."""
+    rng = random.Random(4)
+    crowd = [("01001", 5 + rng.uniform(0, 4e-4), 46 + rng.uniform(0, 3e-4), rng.choice(["01000", "02000"])) for _ in range(12_000)]
+    strays = [("01001", 5 + rng.uniform(-0.02, 0.02), 46 + rng.uniform(-0.02, 0.02), "03000") for _ in range(40)]
+    odd = [(None, 5.0, 46.0, "01000"), (None, 5.0001, 46.0, "02000"), ("01001", float("inf"), 46.0, "01000"), ("01001", 0.0, 0.0, "01000")]
+    table = spark.createDataFrame(crowd + strays + odd, "code_insee string, lon double, lat double, code_postal string")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in surrounding_codes(table).collect()}
+    assert len(got) == len({r[:3] for r in crowd + strays + odd})
+    assert all(got[r[:3]] == (r[3], r[3], 0, 0, False) for r in odd)
+    for p in rng.sample(crowd, 20) + strays:
+        near = sorted((metres(p[1:3], q[1:3]), q[3]) for q in crowd + strays if q != p)
+        near = [c for d, c in near if d <= min(2000, near[7][0] + 0.001)]
+        assert got[p[:3]][2:4] == (len(near), near.count(p[3]))
+    positions = address_positions(table.where("code_insee is not null and lon < 180"))
+    assert rows_in_reach(place_in_blocks(positions, 8), 8, 2000.0).count() < 20 * len(got)
+
+
 def plain_territories(sizes, borders, least):
     part = {c: c for c in sizes}
     while True:
